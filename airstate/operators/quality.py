@@ -91,7 +91,9 @@ def report_timestamp() -> str:
     return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
 
 
-def snapshot_counters(raw: DataFrame, thresholds: Thresholds = Thresholds(), cleaned_only: bool = True) -> DataFrame:
+def snapshot_counters(
+    raw: DataFrame, thresholds: Thresholds = Thresholds(), cleaned_only: bool = True, extra: list[Column] = ()
+) -> DataFrame:
     """Per-snapshot counters in one aggregate over raw rows.
 
     With ``cleaned_only`` the counts are over the rows that cleaning keeps (snapshots it
@@ -114,9 +116,16 @@ def snapshot_counters(raw: DataFrame, thresholds: Thresholds = Thresholds(), cle
         neg.alias("negative_speed_rows"),
         over.alias("overspeed_rows"),
         alt.alias("over_altitude_rows"),
+        *extra,
     )
 
 
+_COUNTER_COLUMNS = {
+    "snapshot_id", "row_count", "null_longitude", "null_latitude", "null_origin_country",
+    "negative_speed_rows", "overspeed_rows", "over_altitude_rows",
+}
+
+
 def with_status(counters: DataFrame, thresholds: Thresholds) -> DataFrame:
     return counters.withColumn(
         "status",
@@ -130,10 +139,16 @@ def with_status(counters: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
-def quality_report(raw: DataFrame, thresholds: Thresholds = Thresholds(), timestamp: str | None = None) -> DataFrame:
-    """One report row per snapshot of ``raw``, graded on its cleaned rows."""
+def quality_report(
+    raw: DataFrame, thresholds: Thresholds = Thresholds(), timestamp: str | None = None, extra: list[Column] = ()
+) -> DataFrame:
+    """One report row per snapshot of ``raw``, graded on its cleaned rows.
+
+    ``extra`` aggregates are computed in the same pass and appended as trailing columns.
+    """
     ts = timestamp or report_timestamp()
-    c = snapshot_counters(raw, thresholds, cleaned_only=True)
+    c = snapshot_counters(raw, thresholds, cleaned_only=True, extra=extra)
+    extra_names = [x for x in c.columns if x not in _COUNTER_COLUMNS]
     return with_status(c, thresholds).select(
         "snapshot_id",
         F.lit(ts).alias("timestamp"),
@@ -146,6 +161,7 @@ def quality_report(raw: DataFrame, thresholds: Thresholds = Thresholds(), timest
         "over_altitude_rows",
         thresholds.as_struct().alias("thresholds"),
         "status",
+        *extra_names,
     )
 
 

@@ -110,3 +110,123 @@ def stale_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.snapshot_inventory(raw_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The analysis job over the latest cleaned snapshot.
+
+ANALYSIS_RESULTS = ("top_countries", "speed_distribution", "avg_altitude", "fastest_countries")
+
+
+def analysis_results(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The four tabular analysis results, in result order."""
+    return {
+        "top_countries": analytics.top_countries(cleaned, 20),
+        "speed_distribution": analytics.speed_distribution(cleaned),
+        "avg_altitude": analytics.avg_altitude_by_country(cleaned, 15),
+        "fastest_countries": analytics.fastest_countries(cleaned, 10, 30),
+    }
+
+
+def latest_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of the greatest snapshot that has any; raises when none has."""
+    from pyspark.sql import functions as F
+
+    from airstate.operators.cleaning import clean
+    from airstate.operators.snapshots import latest_cleaned_snapshot_id
+
+    raw = raw_rows(spark, data_dir)
+    sid = latest_cleaned_snapshot_id(raw)
+    return clean(raw.where(F.col("snapshot_id") == F.lit(sid)))
+
+
+def flights_sql_view(spark: SparkSession, data_dir: str, view: str = "flights") -> DataFrame:
+    """Register the latest cleaned snapshot as the SQL view ``flights`` and select it."""
+    latest_cleaned_rows(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT * FROM {view}")
+
+
+def _positioned(result: DataFrame, name: str, order: list, label, count, value) -> DataFrame:
+    """Tag a small ordered result with its name and 1-based position.
+
+    The results are bounded (at most k rows, or one row per 10 km/h speed bin), so the
+    unpartitioned ranking window holds few rows.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    return result.select(
+        F.lit(name).alias("result"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        label.cast("string").alias("label"),
+        count.cast("long").alias("count"),
+        value.cast("double").alias("value"),
+    )
+
+
+def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analysis job: five results over the latest cleaned snapshot.
+
+    The four tables are saved as CSV datasets with a header under ``out_dir`` and the
+    correlation is logged to three decimals. The snapshot's cleaned rows are cached
+    once and shared by the five aggregates. Returns all results as one long table.
+    """
+    import logging
+
+    from pyspark.sql import functions as F
+
+    from airstate.session import run_dir
+    from airstate.sinks.reports import write_csv
+
+    out = out_dir or run_dir(spark, "analysis_report")
+    cleaned = latest_cleaned_rows(spark, data_dir).select(
+        "origin_country", "velocity_kmh", "baro_altitude"
+    ).cache()
+    res = analysis_results(cleaned)
+    for name, df in res.items():
+        write_csv(df, f"{out}/{name}")
+    corr = analytics.speed_altitude_corr(cleaned)
+    value = corr.first()["corr_speed_altitude"]
+    logging.getLogger("airstate").info(
+        "speed/altitude correlation: %s", "n/a" if value is None else f"{value:.3f}"
+    )
+    c, n = F.col, F.lit(None)
+    parts = [
+        _positioned(res["top_countries"], "top_countries", [F.desc("flight_count"), F.asc("origin_country")],
+                    c("origin_country"), c("flight_count"), c("avg_velocity")),
+        _positioned(res["speed_distribution"], "speed_distribution", [F.asc("speed_bin")],
+                    n, c("count"), c("speed_bin")),
+        _positioned(res["avg_altitude"], "avg_altitude", [F.desc("avg_altitude"), F.asc("origin_country")],
+                    c("origin_country"), n, c("avg_altitude")),
+        _positioned(res["fastest_countries"], "fastest_countries", [F.desc("avg_velocity"), F.asc("origin_country")],
+                    c("origin_country"), n, c("avg_velocity")),
+        _positioned(corr, "corr", [F.lit(1)], n, n, c("corr_speed_altitude")),
+    ]
+    out_df = parts[0]
+    for p in parts[1:]:
+        out_df = out_df.unionByName(p)
+    return out_df
+
+
+def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the four analysis tables over the cleaned history as CSV and describe them read back."""
+    from pyspark.sql import types as T
+
+    from airstate.session import run_dir
+    from airstate.sinks.reports import read_csv, write_csv
+
+    out = out_dir or run_dir(spark, "csv_export")
+    cleaned = cleaned_rows(spark, data_dir)
+    described = []
+    for name, df in analysis_results(cleaned).items():
+        write_csv(df, f"{out}/{name}")
+        back = read_csv(spark, f"{out}/{name}")
+        described.append((name, ",".join(back.columns), back.count()))
+    schema = T.StructType(
+        [
+            T.StructField("name", T.StringType()),
+            T.StructField("header", T.StringType()),
+            T.StructField("data_rows", T.LongType()),
+        ]
+    )
+    return spark.createDataFrame(described, schema)
