@@ -25,13 +25,26 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     return F.try_divide(sxy, F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
+def rounded_mean(c: Column | str, places: int) -> Column:
+    """Mean rounded half away from zero to ``places``, exact for decimal inputs.
+
+    A floating-point mean of values such as 606.83 and 606.84 can land a hair below the
+    true tie (606.835) and round down. The mean is therefore taken over the values as
+    DECIMAL(28, 8), where sums are exact, and rounded there. When a group holds NaN the
+    mean is NaN, as a floating-point mean is.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    exact = F.round(F.avg(x.try_cast("decimal(28,8)")), places).cast("double")
+    return F.when(F.count_if(F.isnan(x)) > 0, F.lit(float("nan"))).otherwise(exact)
+
+
 def top_countries(cleaned: DataFrame, k: int = 20) -> DataFrame:
     """Countries with the most cleaned rows, with mean speed in km/h to two places."""
     return (
         cleaned.groupBy("origin_country")
         .agg(
             F.count(F.lit(1)).alias("flight_count"),
-            F.round(F.avg("velocity_kmh"), 2).alias("avg_velocity"),
+            rounded_mean("velocity_kmh", 2).alias("avg_velocity"),
         )
         .orderBy(F.desc("flight_count"), F.asc("origin_country"))
         .limit(k)
@@ -53,7 +66,7 @@ def avg_altitude_by_country(cleaned: DataFrame, k: int = 15) -> DataFrame:
     return (
         cleaned.where(F.col("baro_altitude").isNotNull())
         .groupBy("origin_country")
-        .agg(F.round(F.avg("baro_altitude"), 0).alias("avg_altitude"))
+        .agg(rounded_mean("baro_altitude", 0).alias("avg_altitude"))
         .orderBy(F.desc("avg_altitude"), F.asc("origin_country"))
         .limit(k)
     )
@@ -69,7 +82,7 @@ def fastest_countries(cleaned: DataFrame, k: int = 10, support: int = 30) -> Dat
     return (
         cleaned.where(F.col("velocity_kmh").isNotNull())
         .groupBy("origin_country")
-        .agg(F.count(F.lit(1)).alias("n"), F.round(F.avg("velocity_kmh"), 2).alias("avg_velocity"))
+        .agg(F.count(F.lit(1)).alias("n"), rounded_mean("velocity_kmh", 2).alias("avg_velocity"))
         .where(F.col("n") > support)
         .select("origin_country", "avg_velocity")
         .orderBy(F.desc("avg_velocity"), F.asc("origin_country"))
@@ -96,7 +109,7 @@ def top_countries_by_snapshot(cleaned: DataFrame, k: int = 20) -> DataFrame:
     """
     per = cleaned.groupBy("snapshot_id", "origin_country").agg(
         F.count(F.lit(1)).alias("flight_count"),
-        F.round(F.avg("velocity_kmh"), 2).alias("avg_velocity"),
+        rounded_mean("velocity_kmh", 2).alias("avg_velocity"),
     )
     w = Window.partitionBy("snapshot_id").orderBy(F.desc("flight_count"), F.asc("origin_country"))
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.operators import analytics, sketches, traffic
 from airstate.plans.rows import cleaned_rows, raw_rows
+from airstate.plans.sqlparts import CLEANED, CLEAN_WHERE, VALID_POSITION, round_half_up, rounded_mean
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,3 +231,128 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         ]
     )
     return spark.createDataFrame(described, schema)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.
+
+TOP_COUNTRIES_SQL = f"""{CLEANED}
+SELECT origin_country, count(*) AS flight_count, {rounded_mean('velocity_kmh', 2)} AS avg_velocity
+FROM c GROUP BY origin_country ORDER BY flight_count DESC, origin_country LIMIT 20"""
+
+SPEED_DISTRIBUTION_SQL = f"""{CLEANED}
+SELECT {round_half_up('velocity_kmh', -1)} + 0.0 AS speed_bin, count(*) AS count
+FROM c WHERE velocity_kmh IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+AVG_ALTITUDE_BY_COUNTRY_SQL = f"""{CLEANED}
+SELECT origin_country, {rounded_mean('baro_altitude', 0)} AS avg_altitude
+FROM c WHERE baro_altitude IS NOT NULL GROUP BY origin_country
+ORDER BY avg_altitude DESC, origin_country LIMIT 15"""
+
+SPEED_ALTITUDE_CORR_SQL = f"""{CLEANED}
+SELECT CASE WHEN var_pop(velocity_kmh) = 0 OR var_pop(baro_altitude) = 0 THEN NULL
+            ELSE corr(baro_altitude, velocity_kmh) END AS corr_speed_altitude
+FROM c WHERE velocity_kmh IS NOT NULL AND baro_altitude IS NOT NULL"""
+
+FASTEST_COUNTRIES_SQL = f"""{CLEANED}
+SELECT origin_country, {rounded_mean('velocity_kmh', 2)} AS avg_velocity
+FROM c WHERE velocity_kmh IS NOT NULL GROUP BY origin_country HAVING count(*) > 30
+ORDER BY avg_velocity DESC, origin_country LIMIT 10"""
+
+TOP_COUNTRIES_BY_SNAPSHOT_SQL = f"""{CLEANED},
+g AS (SELECT snapshot_id, origin_country, count(*) AS flight_count,
+             {rounded_mean('velocity_kmh', 2)} AS avg_velocity
+      FROM c GROUP BY snapshot_id, origin_country),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_id ORDER BY flight_count DESC, origin_country)
+                     AS INTEGER) AS rank FROM g)
+SELECT snapshot_id, rank, origin_country, flight_count, avg_velocity FROM r WHERE rank <= 20"""
+
+SNAPSHOT_TRAFFIC_SUMMARY_SQL = f"""{CLEANED}
+SELECT snapshot_id, count(*) AS rows, count(DISTINCT icao24) AS aircraft,
+       count(DISTINCT origin_country) AS countries, count(*) FILTER (WHERE on_ground = false) AS airborne,
+       avg(velocity_kmh) AS mean_velocity_kmh, avg(baro_altitude) AS mean_baro_altitude
+FROM c GROUP BY snapshot_id"""
+
+DISTINCT_AIRCRAFT_BY_COUNTRY_SQL = f"""{CLEANED}
+SELECT origin_country, count(*) AS states, count(DISTINCT icao24) AS aircraft FROM c GROUP BY origin_country"""
+
+ON_GROUND_SHARE_BY_COUNTRY_SQL = f"""{CLEANED}
+SELECT origin_country, count(on_ground) AS states, count(*) FILTER (WHERE on_ground) AS on_ground_states,
+       CASE WHEN count(on_ground) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE on_ground)) / count(on_ground) END AS ground_share
+FROM c GROUP BY origin_country"""
+
+DAILY_TRAFFIC_TREND_SQL = f"""{CLEANED}
+SELECT CAST(strptime(substr(snapshot_id, 1, 8), '%Y%m%d') AS DATE) AS day,
+       count(DISTINCT snapshot_id) AS snapshots, count(*) AS states, count(DISTINCT icao24) AS aircraft,
+       count(*) / count(DISTINCT snapshot_id) AS avg_states_per_snapshot
+FROM c GROUP BY 1"""
+
+MONTHLY_TRAFFIC_TREND_SQL = f"""{CLEANED}
+SELECT CAST(date_trunc('month', strptime(substr(snapshot_id, 1, 8), '%Y%m%d')) AS DATE) AS month,
+       origin_country, count(*) AS states, count(DISTINCT icao24) AS aircraft
+FROM c GROUP BY 1, 2"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""
+SELECT CAST(substr(snapshot_id, 10, 2) AS INTEGER) AS hour, count(DISTINCT snapshot_id) AS snapshots,
+       count(*) FILTER (WHERE {CLEAN_WHERE}) AS states,
+       (count(*) FILTER (WHERE {CLEAN_WHERE})) / count(DISTINCT snapshot_id) AS avg_states
+FROM state_vectors GROUP BY 1"""
+
+GRID_TRAFFIC_DENSITY_SQL = f"""{CLEANED}
+SELECT CAST(strptime(substr(snapshot_id, 1, 8), '%Y%m%d') AS DATE) AS day,
+       CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(*) AS states, count(DISTINCT icao24) AS aircraft
+FROM c WHERE {VALID_POSITION} GROUP BY 1, 2, 3"""
+
+ALTITUDE_DISTRIBUTION_SQL = f"""{CLEANED}
+SELECT floor(baro_altitude / 1000) * 1000.0 AS band_floor, count(*) AS count
+FROM c WHERE baro_altitude IS NOT NULL AND NOT isnan(baro_altitude) GROUP BY 1"""
+
+CARRIER_CODE_TRAFFIC_SQL = f"""{CLEANED},
+k AS (SELECT *, regexp_extract(upper(trim(callsign, ' ')), '^([A-Z]{{3}})[0-9]', 1) AS carrier FROM c)
+SELECT carrier, count(*) AS states, count(DISTINCT icao24) AS aircraft, avg(velocity_kmh) AS avg_velocity_kmh
+FROM k WHERE carrier <> '' GROUP BY carrier"""
+
+DUPLICATE_ADDRESS_CONFLICTS_SQL = """
+SELECT snapshot_id, icao24, count(DISTINCT state_pos) AS states, count(DISTINCT callsign) AS callsigns,
+       count(DISTINCT origin_country) AS countries
+FROM state_vectors GROUP BY snapshot_id, icao24 HAVING count(DISTINCT state_pos) >= 2"""
+
+AIRCRAFT_DAILY_ACTIVITY_SQL = """
+SELECT icao24, CAST(strptime(substr(snapshot_id, 1, 8), '%Y%m%d') AS DATE) AS day,
+       count(DISTINCT (snapshot_id, state_pos)) AS states, min(snapshot_id) AS first_snapshot_id,
+       max(snapshot_id) AS last_snapshot_id,
+       count(DISTINCT CASE WHEN trim(callsign, ' ') <> '' THEN trim(callsign, ' ') END) AS callsigns
+FROM state_vectors GROUP BY 1, 2"""
+
+POSITION_SOURCE_MIX_SQL = """
+SELECT position_source, count(*) AS states, count(*) / sum(count(*)) OVER () AS share
+FROM state_vectors GROUP BY position_source"""
+
+STALE_POSITION_COUNTS_SQL = """
+WITH a AS (SELECT *, CAST(epoch(strptime(snapshot_id, '%Y%m%d_%H%M%S')) AS BIGINT) - time_position AS age
+           FROM state_vectors)
+SELECT snapshot_id, count(*) AS rows, count(*) FILTER (WHERE time_position IS NULL) AS no_fix,
+       count(*) FILTER (WHERE age > 60) AS stale, max(age) AS max_age_s
+FROM a GROUP BY snapshot_id"""
+
+SNAPSHOT_INVENTORY_SQL = """
+SELECT snapshot_id, count(*) AS rows, count(DISTINCT state_pos) AS distinct_states,
+       count(*) - count(DISTINCT state_pos) AS repeated_rows, max(state_pos) AS max_state_pos,
+       count(*) FILTER (WHERE icao24 = '000000') AS placeholder_rows
+FROM state_vectors GROUP BY snapshot_id"""
+
+SPEED_ALTITUDE_CORR_BY_COUNTRY_SQL = f"""{CLEANED}
+SELECT origin_country, count(*) AS pairs,
+       CASE WHEN var_pop(velocity_kmh) = 0 OR var_pop(baro_altitude) = 0 THEN NULL
+            ELSE corr(baro_altitude, velocity_kmh) END AS corr
+FROM c WHERE velocity_kmh IS NOT NULL AND baro_altitude IS NOT NULL GROUP BY origin_country"""
+
+ALTITUDE_SPEED_FIT_SQL = f"""{CLEANED}
+SELECT count(*) AS pairs,
+       CASE WHEN var_pop(velocity_kmh) > 0 THEN regr_slope(baro_altitude, velocity_kmh) END AS slope,
+       CASE WHEN var_pop(velocity_kmh) > 0 THEN regr_intercept(baro_altitude, velocity_kmh) END AS intercept,
+       CASE WHEN var_pop(velocity_kmh) > 0 AND var_pop(baro_altitude) > 0
+            THEN pow(corr(baro_altitude, velocity_kmh), 2) END AS r2
+FROM c WHERE velocity_kmh IS NOT NULL AND baro_altitude IS NOT NULL"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.operators import cleaning, snapshots, traffic
 from airstate.operators.analytics import mean_altitude_by_snapshot
 from airstate.sources.tables import read_state_vectors
+from airstate.plans.sqlparts import CLEAN_WHERE, VELOCITY_KMH
 
 
 def require_position_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,38 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_state_vectors(spark, data_dir)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.
+
+REQUIRE_POSITION_CALLSIGN_SQL = """
+SELECT * FROM state_vectors WHERE callsign IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL"""
+
+VELOCITY_KMH_SQL = f"SELECT *, {VELOCITY_KMH} AS velocity_kmh FROM state_vectors"
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM state_vectors
+WHERE longitude IS NOT NULL AND NOT isnan(longitude) AND latitude IS NOT NULL AND NOT isnan(latitude)
+  AND origin_country IS NOT NULL"""
+
+MEAN_ALTITUDE_SQL = """
+SELECT snapshot_id, avg(CASE WHEN NOT isnan(baro_altitude) THEN baro_altitude END) AS mean_baro_altitude
+FROM state_vectors WHERE callsign IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+GROUP BY snapshot_id"""
+
+LATEST_SNAPSHOT_SQL = "SELECT * FROM state_vectors WHERE snapshot_id = (SELECT max(snapshot_id) FROM state_vectors)"
+
+SNAPSHOT_ROW_CAP_SQL = "SELECT * FROM state_vectors WHERE state_pos < 200"
+
+RAW_DUPLICATE_REMOVAL_SQL = "SELECT DISTINCT * FROM state_vectors"
+
+EMERGENCY_SQUAWK_EVENTS_SQL = """
+SELECT DISTINCT snapshot_id, state_pos, icao24, callsign, origin_country, squawk,
+       CASE squawk WHEN '7500' THEN 'unlawful_interference' WHEN '7600' THEN 'radio_failure'
+                   ELSE 'emergency' END AS meaning
+FROM state_vectors WHERE squawk IN ('7500', '7600', '7700')"""
+
+FLIGHTS_SQL_VIEW_SQL = f"""
+WITH c AS (SELECT *, {VELOCITY_KMH} AS velocity_kmh FROM state_vectors WHERE {CLEAN_WHERE})
+SELECT * FROM c WHERE snapshot_id = (SELECT max(snapshot_id) FROM c)"""
