@@ -234,7 +234,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# Expected-result SQL (DuckDB) stating what the queries above return.
 
 TOP_COUNTRIES_SQL = f"""{CLEANED}
 SELECT origin_country, count(*) AS flight_count, {rounded_mean('velocity_kmh', 2)} AS avg_velocity

@@ -63,7 +63,7 @@ def quality_report_json(spark: SparkSession, data_dir: str, reports_root: str |
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# Expected-result SQL (DuckDB) stating what the queries above return.
 
 QUALITY_NULL_COUNTS_SQL = """
 SELECT snapshot_id, count(*) AS row_count, count(*) FILTER (WHERE longitude IS NULL) AS null_longitude,

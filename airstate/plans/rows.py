@@ -70,7 +70,7 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# Expected-result SQL (DuckDB) stating what the queries above return.
 
 REQUIRE_POSITION_CALLSIGN_SQL = """
 SELECT * FROM state_vectors WHERE callsign IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL"""

@@ -1,6 +1,6 @@
-"""Fragments of the DuckDB reference SQL that tests run against the same tables.
+"""Fragments of the DuckDB expected-result SQL that tests run against the same tables.
 
-The reference SQL states results directly (plain windows, self-joins), as an independent
+The expected-result SQL states results directly (plain windows, self-joins), as an independent
 check of the Spark plans. DuckDB rounds a DOUBLE differently from Spark, so rounding goes
 through the shortest decimal text of the value, which is what Spark rounds.
 """

@@ -57,7 +57,7 @@ def airspace_density_clusters(spark: SparkSession, data_dir: str, k: int = 12) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): whole-track windows and a brute-force self-join, stating the
+# Expected-result SQL (DuckDB): whole-track windows and a brute-force self-join, stating the
 # results that the bounded-group Spark plans above compute.
 
 _VALID_TRACK = f"""

@@ -1,4 +1,4 @@
-"""Spark plans against DuckDB reference SQL over the same tables."""
+"""Spark plans against DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ DATASETS = [d for d in ("sf0.01", "odd") if os.path.isdir(data_dir(d))]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_expected_sql(spark, name, dataset):
     fn, sql = CASES[name]
     folder = data_dir(dataset)
     df = fn(spark, folder)
@@ -70,7 +70,7 @@ def test_matches_reference_sql(spark, name, dataset):
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 
 
-def test_quality_report_matches_reference_sql(spark):
+def test_quality_report_matches_expected_sql(spark):
     folder = data_dir("sf0.01")
     df = quality.quality_report(spark, folder).drop("timestamp")
     cols, expected = duck(folder, quality.QUALITY_REPORT_SQL)
