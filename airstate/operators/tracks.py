@@ -159,7 +159,9 @@ def track_segments(raw: DataFrame, gap: int = 3600) -> DataFrame:
     states = distinct_states(raw.withColumn("_valid", valid), ["longitude", "latitude", "_valid"])
     linked = with_previous(states, ["longitude", "latitude", "_valid"])
     elapsed = snapshot_epoch("snapshot_id") - snapshot_epoch(F.col("prev.snapshot_id"))
-    starts = linked.withColumn("_start", F.col("prev").isNull() | (elapsed > F.lit(int(gap))))
+    # The linked states feed every branch of the prefix count; checkpointing them to the
+    # shared folder computes the predecessor pass once and cuts the lineage there.
+    starts = linked.withColumn("_start", F.col("prev").isNull() | (elapsed > F.lit(int(gap)))).checkpoint()
     numbered = with_prefix_count(starts, "_start", "segment_no")
     leg = F.when(
         ~F.col("_start") & F.col("_valid") & F.col("prev._valid"), _distance_to_prev()

@@ -20,6 +20,7 @@ def aircraft_distance_flown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_track_segments(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFrame:
+    shared_dir(spark)
     return tracks.track_segments(raw_rows(spark, data_dir), gap)
 
 
