@@ -20,7 +20,10 @@ MARKER = "▁"
 # A byte piece scores this much below the worst ordinary piece, so it is a last resort.
 BYTE_PENALTY = 10.0
 # Words whose encoding a task remembers; it starts afresh when they are full.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+# Characters of texts that are encoded together, and bytes that one search covers.
+CHUNK_CHARS = 2_000_000
+SEARCH_BYTES = 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -70,12 +73,14 @@ class DoubleArrayTrie:
                 first += 1
             at = max(1, first - int(codes[0]))
             while True:
-                if at + 512 >= len(check):
+                while at + 2048 >= len(check):
                     base = np.concatenate([base, np.zeros(len(base), np.int32)])
                     check = np.concatenate([check, np.full(len(check), -1, np.int32)])
-                if (check[at + codes] < 0).all():
+                free = (check[at + np.arange(1024)[:, None] + codes] < 0).all(1)
+                if free.any():
+                    at += int(free.argmax())
                     break
-                at += 1
+                at += 1024
             base[state] = at
             check[at + codes] = state
             for c in codes:
@@ -84,19 +89,19 @@ class DoubleArrayTrie:
                     queue.append((child, node[c]))
                 else:
                     base[child] = node[0]
-        self.base, self.check = base.tolist(), check.tolist()
+        self.base, self.check = base, check
 
-    def prefixes(self, text: bytes, start: int) -> Iterator[tuple[int, int]]:
-        """``(end, value)`` of every stored word that begins at ``start``, shortest first."""
-        base, check, state = self.base, self.check, 0
-        for i in range(start, len(text)):
-            child = base[state] + text[i] + 1
-            if check[child] != state:
-                return
-            state = child
-            leaf = base[state]
-            if check[leaf] == state:
-                yield i + 1, base[leaf]
+    def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``states`` have a child by their byte of ``codes``, and those children."""
+        children = self.base[states] + codes + 1
+        found = self.check[children] == states
+        return found, children[found]
+
+    def values(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``states`` end a stored word, and the values of those."""
+        leaves = self.base[states]
+        found = self.check[leaves] == states
+        return found, self.base[leaves[found]]
 
 
 class PieceCodec:
@@ -113,55 +118,97 @@ class PieceCodec:
         # as no piece spans such a place.
         self.cuts = not any(p and " " in p.lstrip(" ") for p in vocabulary.pieces)
         self.known: dict[bytes, list[int]] = {}
+        self.weights = np.array(vocabulary.scores)
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
+
+    def best(self, texts: list[bytes]) -> list[list[int]]:
+        """For each text the ids of the pieces with the highest total score.
+
+        One Viterbi search over all texts at once: at every start, the trie is walked for
+        those texts that still match. Of equal totals the first found wins, that with the
+        earlier start and then the ordinary piece.
+        """
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        longest = int(size.max(initial=0))
+        # No UTF-8 text holds the byte 255, so padding never matches.
+        codes = np.full((len(texts), longest + 1), 255, np.int64)
+        codes[np.arange(longest + 1) < size[:, None]] = np.frombuffer(b"".join(texts), np.uint8)
+        total = np.full((len(texts), longest + 1), -np.inf)
+        total[:, 0] = 0
+        came, piece = np.zeros(total.shape, np.int32), np.zeros(total.shape, np.int32)
+
+        def offer(rows: np.ndarray, start: int, end: int, ids: np.ndarray, scores: np.ndarray | float) -> None:
+            sums = total[rows, start] + scores
+            better = sums > total[rows, end]
+            rows = rows[better]
+            total[rows, end], came[rows, end], piece[rows, end] = sums[better], start, ids[better]
+
+        for start in range(longest):
+            rows = here = np.flatnonzero(size > start)
+            states = np.zeros(len(rows), np.int64)
+            for end in range(start + 1, longest + 1):
+                found, states = self.trie.step(states, codes[rows, end - 1])
+                rows = rows[found]
+                if not len(rows):
+                    break
+                whole, ids = self.trie.values(states)
+                offer(rows[whole], start, end, ids, self.weights[ids])
+            offer(here, start, start + 1, self.byte_ids[codes[here, start]], self.byte_score)
+
+        ids: list[list[int]] = [[] for _ in texts]
+        at, rows = size, np.flatnonzero(size)
+        while len(rows):
+            for row, i in zip(rows.tolist(), piece[rows, at[rows]].tolist()):
+                ids[row].append(i)
+            at[rows] = came[rows, at[rows]]
+            rows = rows[at[rows] > 0]
+        for got in ids:
+            got.reverse()
+        return ids
 
-    def best(self, text: bytes) -> list[int]:
-        """Ids of the pieces with the highest total score; of equal totals, the first found."""
-        scores, prefixes, n = self.vocabulary.scores, self.trie.prefixes, len(text)
-        total, back = [0.0] + [-math.inf] * n, [(0, 0)] * (n + 1)
-        for i in range(n):
-            here = total[i]
-            if here == -math.inf:
-                continue
-            for end, piece in prefixes(text, i):
-                if here + scores[piece] > total[end]:
-                    total[end], back[end] = here + scores[piece], (i, piece)
-            if here + self.byte_score > total[i + 1]:
-                total[i + 1], back[i + 1] = here + self.byte_score, (i, self.vocabulary.byte_ids[text[i]])
-        ids, at = [], n
-        while at:
-            at, piece = back[at]
-            ids.append(piece)
-        return ids[::-1]
-
-    def _units(self, text: bytes) -> Iterable[bytes]:
+    def _units(self, text: str) -> list[bytes]:
+        """Parts of ``text``, a blank put before it, that can be encoded one by one."""
+        if not text:
+            return []
+        whole = b" " + text.encode("utf-8", "surrogatepass")
         if not self.cuts:
-            return [text]
-        units, blanks = [], b""
-        for word in text.split(b" ")[1:]:
+            return [whole]
+        units, blanks = [], b" "
+        for word in whole[1:].split(b" "):
             if word:
-                units.append(blanks + b" " + word)
-                blanks = b""
+                units.append(blanks + word)
+                blanks = b" "
             else:
                 blanks += b" "
-        return [*units, blanks] if blanks else units
-
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of ``text``, a blank put before it."""
-        ids: list[int] = []
-        known = self.known
-        for unit in self._units(b" " + text.encode("utf-8", "surrogatepass")) if text else ():
-            got = known.get(unit)
-            if got is None:
-                got = self.best(unit)
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[unit] = got
-            ids += got
-        return ids
+        return [*units, blanks[1:]] if len(blanks) > 1 else units
+
+    def _learn(self, units: set[bytes]) -> None:
+        """Encode unknown units, those of like length together, a bounded number of bytes at once."""
+        if len(self.known) + len(units) > REMEMBERED:
+            self.known.clear()
+        new = sorted((u for u in units if u not in self.known), key=len)
+        while new:
+            n = max(1, min(len(new), SEARCH_BYTES // len(new[0])))
+            while n > 1 and n * len(new[n - 1]) > SEARCH_BYTES:
+                n //= 2
+            self.known.update(zip(new[:n], self.best(new[:n])))
+            del new[:n]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text."""
+        units = [self._units(t) for t in texts]
+        self._learn(set().union(*units))
+        out = []
+        for parts in units:
+            ids: list[int] = []
+            for unit in parts:
+                ids += self.known[unit]
+            out.append(np.array(ids, np.int32))
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``ids`` came from; ids without a text of their own are skipped."""
-        text = b"".join([self.bytes[i] or b"" for i in ids])
+        text = b"".join([self.bytes[i] or b"" for i in np.asarray(ids).tolist()])
         return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
@@ -179,10 +226,16 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
     @F.pandas_udf("pieces array<int>, restored boolean")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = shared.value
-        for texts in batches:
-            ids = [codec.encode(t) for t in texts]
-            restored = [codec.decode(i) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"pieces": [np.array(i, np.int32) for i in ids], "restored": restored})
+        for batch in batches:
+            chunk, size = [], 0
+            for at, text in enumerate(batch, 1):
+                chunk.append(text)
+                size += len(text)
+                if size >= CHUNK_CHARS or at == len(batch):
+                    ids = codec.encode(chunk)
+                    restored = [codec.decode(i) == t for i, t in zip(ids, chunk)]
+                    yield pd.DataFrame({"pieces": ids, "restored": restored})
+                    chunk, size = [], 0
 
     rows = texts_of(docs).select("doc_id", pieces("text").alias("_got"))
     return rows.select("doc_id", "_got.pieces", F.size("_got.pieces").cast("long").alias("n_pieces"), "_got.restored")

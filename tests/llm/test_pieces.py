@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from llm.corpus_rows import ODD, prose, table
 
 from airstate.llm.pieces import PieceCodec, Vocabulary, decoded, default_model, encoded, load_vocabulary
@@ -32,17 +33,27 @@ def test_encoding_has_the_highest_score_and_comes_back():
         worth = lambda i: codec.vocabulary.scores[i] if codec.vocabulary.pieces[i] else codec.byte_score
         for _ in range(20):
             text = "".join(rng.choice("ab éx") for _ in range(rng.randrange(1, 30)))
-            ids = codec.encode(text)
+            ids = codec.encode([text])[0].tolist()
             assert codec.decode(ids) == text
             assert math.isclose(sum(map(worth, ids)), best_score(codec, b" " + text.encode()), abs_tol=1e-9)
 
 
-def test_trie_finds_every_stored_prefix():
+def test_trie_finds_every_piece_and_nothing_else():
     codec = PieceCodec(load_vocabulary(default_model()))
     pieces = {p.encode(): i for i, p in enumerate(codec.vocabulary.pieces) if p}
-    for word in list(pieces)[:: 97]:
-        want = [(n, pieces[word[:n]]) for n in range(1, len(word) + 1) if word[:n] in pieces]
-        assert list(codec.trie.prefixes(word, 0)) == want
+
+    def look_up(word):
+        state = np.zeros(1, np.int64)
+        for code in word:
+            _, state = codec.trie.step(state, np.array([code]))
+            if not len(state):
+                return None
+        found, value = codec.trie.values(state)
+        return int(value[0]) if found[0] else None
+
+    for word in list(pieces)[::37]:
+        assert look_up(word) == pieces[word]
+        assert look_up(word[:-1]) == pieces.get(word[:-1]) and look_up(word + b"~q") is None
 
 
 def test_texts_come_back_unchanged(spark):
