@@ -10,6 +10,10 @@ from airstate.schema import DEFAULT_ROW_CAP, RAW_COLUMNS
 from airstate.sources import payloads as P
 
 
+class EmptyExtractError(RuntimeError):
+    """A payload without states where the run must not go on without them."""
+
+
 def decoded_states(classified: DataFrame, cap: int | None = None) -> DataFrame:
     """Typed state rows of every accepted payload, with payload_id and landed_at."""
     accepted = classified.where(F.col("outcome") == "accepted")
@@ -52,6 +56,13 @@ def empty_payloads(classified: DataFrame) -> DataFrame:
     )
 
 
+def refuse_empty(empty: DataFrame) -> None:
+    """Raise if any payload carries no states."""
+    first = empty.first()
+    if first is not None:
+        raise EmptyExtractError(f"payload {first['payload_id']} carries no states: {first['reason']}")
+
+
 def snapshot_names(classified: DataFrame) -> DataFrame:
     return classified.select(
         "payload_id", "snapshot_id", F.col("snapshot_epoch").cast("long"), "time_source"
@@ -60,13 +71,10 @@ def snapshot_names(classified: DataFrame) -> DataFrame:
 
 def late_payloads(classified: DataFrame, max_delay: int = 3600) -> DataFrame:
     """Payloads with an integer time that landed more than ``max_delay`` seconds after it."""
-    delay = F.floor(
-        (F.unix_micros(F.col("landed_at")) - F.col("time_epoch") * F.lit(1_000_000)) / F.lit(1_000_000)
-    ).cast("long")
+    micros = F.unix_micros(F.col("landed_at")) - F.col("time_epoch") * F.lit(1_000_000)
     return (
-        classified.where(F.col("time_epoch").isNotNull())
-        .select("payload_id", "feed", "snapshot_id", delay.alias("delay_s"))
-        .where(F.col("delay_s") > max_delay)
+        classified.where(F.col("time_epoch").isNotNull() & (micros > max_delay * 1_000_000))
+        .select("payload_id", "feed", "snapshot_id", F.floor(micros / 1_000_000).cast("long").alias("delay_s"))
     )
 
 

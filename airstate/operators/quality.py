@@ -13,7 +13,7 @@ gets its row (with ``row_count`` 0 and status FAIL) without a join back to the r
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,9 @@ DEFAULT_MAX_BARO_ALTITUDE = 20000.0
 DEFAULT_MIN_ROWS = 1
 KNOWN_PARAMS = ("max_velocity_kmh", "max_baro_altitude", "min_rows")
 
-# Upper bound on threshold sets graded in one pass; each set adds three counters per snapshot.
-MAX_THRESHOLD_SETS = 256
+
+class QualityGateError(RuntimeError):
+    """Raised when a snapshot graded FAIL would otherwise be written or published."""
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,6 @@ class Thresholds:
     max_velocity_kmh: float = DEFAULT_MAX_VELOCITY_KMH
     max_baro_altitude: float = DEFAULT_MAX_BARO_ALTITUDE
     min_rows: int = DEFAULT_MIN_ROWS
-    extra: dict = field(default_factory=dict)
 
     @classmethod
     def merged(cls, overrides: dict | None = None) -> "Thresholds":
@@ -262,71 +262,41 @@ def merge_threshold_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def valid_threshold_sets(sets: DataFrame) -> dict[str, Thresholds]:
-    """The valid merged sets as driver-side configuration.
-
-    Threshold sets are configuration, not data: their number is checked against
-    ``MAX_THRESHOLD_SETS`` before they are turned into literals.
-    """
-    merged = merge_threshold_sets(sets).where("valid")
-    rows = merged.limit(MAX_THRESHOLD_SETS + 1).collect()
-    if len(rows) > MAX_THRESHOLD_SETS:
-        raise ValueError(f"more than {MAX_THRESHOLD_SETS} threshold sets")
-    return {
-        r["set_name"]: Thresholds(r["max_velocity_kmh"], r["max_baro_altitude"], int(r["min_rows"]))
-        for r in rows
-    }
-
-
-def report_by_threshold_set(raw: DataFrame, sets: dict[str, Thresholds]) -> DataFrame:
-    """Grade every snapshot under every threshold set in a single pass over the raw rows.
+def report_by_threshold_set(raw: DataFrame, sets: DataFrame) -> DataFrame:
+    """Grade every snapshot under every valid set of ``sets`` (as ``merge_threshold_sets`` gives them).
 
-    Each set contributes its own three conditional counters to one aggregate; the wide
-    per-snapshot row is then unpivoted into one row per (set, snapshot). No join is needed.
+    One aggregate over the raw rows keeps, for each snapshot, its counts and those speeds and
+    altitudes that exceed the lowest limit of any set. The sets are then compared with these
+    summaries, never with raw rows. The result itself has a row for each set and snapshot.
     """
-    keep = cleaned_predicate()
-    vk = velocity_kmh("velocity")
-    names = sorted(sets)
-    aggs = [F.count_if(keep).alias("row_count")]
-    for i, name in enumerate(names):
-        neg, over, alt = _violations(sets[name], keep, vk)
-        aggs += [neg.alias(f"n{i}"), over.alias(f"o{i}"), alt.alias(f"a{i}")]
-    wide = raw.groupBy("snapshot_id").agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("set_name"),
-                F.col(f"n{i}").alias("negative_speed_rows"),
-                F.col(f"o{i}").alias("overspeed_rows"),
-                F.col(f"a{i}").alias("over_altitude_rows"),
-                F.lit(int(sets[name].min_rows)).cast("long").alias("min_rows"),
-            )
-            for i, name in enumerate(names)
-        ]
+    sets = sets.where("valid").select("set_name", "max_velocity_kmh", "max_baro_altitude", "min_rows")
+    lowest = sets.agg(F.min("max_velocity_kmh").alias("speed"), F.min("max_baro_altitude").alias("altitude")).first()
+    keep, speed, altitude = cleaned_predicate(), velocity_kmh("velocity"), F.col("baro_altitude")
+    summaries = raw.groupBy("snapshot_id").agg(
+        F.count_if(keep).alias("row_count"),
+        F.count_if(keep & (speed < 0)).alias("negative_speed_rows"),
+        F.collect_list(F.when(keep & (speed > F.lit(lowest["speed"])), speed)).alias("speeds"),
+        F.collect_list(F.when(keep & (altitude > F.lit(lowest["altitude"])), altitude)).alias("altitudes"),
     )
-    long = wide.select("snapshot_id", "row_count", F.explode(entries).alias("e")).select(
-        "e.set_name", "snapshot_id", "row_count", "e.negative_speed_rows", "e.overspeed_rows",
-        "e.over_altitude_rows", "e.min_rows",
+    above = lambda values, limit: F.size(F.filter(values, lambda v: v > F.col(limit))).cast("long")
+    graded = summaries.crossJoin(sets).select(
+        "set_name", "snapshot_id", "row_count", "negative_speed_rows",
+        above("speeds", "max_velocity_kmh").alias("overspeed_rows"),
+        above("altitudes", "max_baro_altitude").alias("over_altitude_rows"), "min_rows",
     )
-    return long.withColumn(
-        "status",
-        status_expr(
-            F.col("row_count"), F.col("negative_speed_rows"), F.col("overspeed_rows"),
-            F.col("over_altitude_rows"), F.col("min_rows"),
-        ),
-    ).drop("min_rows")
+    status = status_expr(
+        F.col("row_count"), F.col("negative_speed_rows"), F.col("overspeed_rows"),
+        F.col("over_altitude_rows"), F.col("min_rows"),
+    )
+    return graded.withColumn("status", status).drop("min_rows")
 
 
-def passing_rows(cleaned: DataFrame, report: DataFrame, min_rows: int) -> DataFrame:
+def passing_rows(cleaned: DataFrame, report: DataFrame) -> DataFrame:
     """Cleaned rows of snapshots whose status is not FAIL (the quality gate, batch mode).
 
-    FAIL only means ``row_count < min_rows``. With ``min_rows <= 1`` every snapshot that has
-    a cleaned row passes, so the gate is the identity and no join is planned. Otherwise a
-    left-semi join on snapshot_id against the (one row per snapshot) report; Spark's
-    size-checked broadcast threshold and adaptive execution pick the join strategy.
+    A left-semi join on snapshot_id against the report, which has one row per snapshot;
+    Spark's size-checked broadcast threshold and adaptive execution pick the join strategy.
     """
-    if min_rows <= 1:
-        return cleaned
     ok = report.where(F.col("status") != "FAIL").select("snapshot_id")
     return cleaned.join(ok, "snapshot_id", "left_semi")
 

@@ -22,17 +22,13 @@ from airstate.schema import DEFAULT_ROW_CAP, PROCESSED_COLUMNS
 from airstate.session import run_dir
 from airstate.sinks import publish
 from airstate.sinks.reports import append_json_report
-from airstate.sinks.tables import read_processed, read_raw, write_processed, write_raw
+from airstate.sinks.tables import clear_snapshots, read_processed, read_raw, write_processed, write_raw
 from airstate.sources import payloads as P
 from airstate.sources.tables import read_landed_payloads, read_state_vectors
 
 log = logging.getLogger("airstate")
 
 
-class QualityGateError(RuntimeError):
-    """Raised when a snapshot graded FAIL would otherwise be written or published."""
-
-
 class PayloadError(RuntimeError):
     """Raised when the payload of a single-snapshot run is rejected or empty."""
 
@@ -80,7 +76,7 @@ def clean_snapshot(
     log.info("snapshot %s: mean barometric altitude %s m", snapshot_id, "n/a" if mean is None else f"{mean:.2f}")
     log.info("snapshot %s: quality status %s", snapshot_id, values["status"])
     if values["status"] == "FAIL":
-        raise QualityGateError(f"snapshot {snapshot_id} failed its quality checks: {values}")
+        raise quality.QualityGateError(f"snapshot {snapshot_id} failed its quality checks: {values}")
     write_processed(clean(snap), processed_path)
     processed = read_processed(spark, processed_path).where(F.col("snapshot_id") == F.lit(snapshot_id))
     if publish_result:
@@ -113,12 +109,14 @@ def backfill_history(
     """Clean and grade every snapshot of ``raw`` in one run.
 
     One report row per raw snapshot (empty ones FAIL) is appended as JSON; the cleaned rows
-    of non-FAIL snapshots replace their partitions of the processed table. Returns the run id.
+    of non-FAIL snapshots replace their partitions of the processed table, and a snapshot that
+    fails now loses the rows an earlier run wrote. Returns the run id.
     """
     report = quality.quality_report(raw, thresholds).cache()
     try:
         run_id = append_json_report(report, reports_path)
-        write_processed(quality.passing_rows(clean(raw), report, thresholds.min_rows), processed_path)
+        write_processed(quality.passing_rows(clean(raw), report), processed_path)
+        clear_snapshots(spark, processed_path, report.where("status = 'FAIL'"))
     finally:
         report.unpersist()
     return run_id
@@ -136,7 +134,8 @@ def publish_processed(spark: SparkSession, data_dir: str, lake: str | None = Non
     root = publish.lake_uri(spark, lake)
     raw = read_state_vectors(spark, data_dir)
     report = quality.quality_report(raw)
-    dest = publish.publish_processed(spark, quality.passing_rows(clean(raw), report, 1), root)
+    dest = publish.publish_processed(spark, quality.passing_rows(clean(raw), report), root)
+    clear_snapshots(spark, dest, report.where("status = 'FAIL'"))
     return publish.read_published_processed(spark, dest)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstate.operators import quality
 from airstate.operators.cleaning import clean
@@ -38,15 +39,30 @@ def quality_custom_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = quality.valid_threshold_sets(read_threshold_sets(spark, data_dir))
+    sets = quality.merge_threshold_sets(read_threshold_sets(spark, data_dir))
     return quality.report_by_threshold_set(raw_rows(spark, data_dir), sets)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Cleaned rows of every snapshot whose status is PASS or WARN."""
-    raw = raw_rows(spark, data_dir)
-    report = quality.quality_report(raw, thresholds)
-    return quality.passing_rows(clean(raw), report, thresholds.min_rows)
+def gate(raw: DataFrame, thresholds: Thresholds = Thresholds(), snapshot_id: str | None = None) -> DataFrame:
+    """Cleaned rows of every snapshot of ``raw`` whose status is PASS or WARN.
+
+    Asked for one ``snapshot_id``, it returns that snapshot's rows, and raises if the
+    snapshot's status is FAIL or ``raw`` doesn't have it.
+    """
+    if snapshot_id is None:
+        return quality.passing_rows(clean(raw), quality.quality_report(raw, thresholds))
+    one = raw.where(F.col("snapshot_id") == F.lit(snapshot_id))
+    report = quality.quality_report(one, thresholds).first()
+    if report is None or report["status"] == "FAIL":
+        raise quality.QualityGateError(f"snapshot {snapshot_id} failed its quality checks")
+    return clean(one)
+
+
+def quality_gate(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(), snapshot_id: str | None = None
+) -> DataFrame:
+    """The rows that the quality gate lets through, of all snapshots or of one."""
+    return gate(raw_rows(spark, data_dir), thresholds, snapshot_id)
 
 
 def quality_report_json(spark: SparkSession, data_dir: str, reports_root: str | None = None) -> DataFrame:

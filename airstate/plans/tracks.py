@@ -8,6 +8,7 @@ from airstate.operators import models, proximity, tracks
 from airstate.plans.rows import cleaned_rows, raw_rows
 from airstate.session import run_dir, shared_dir
 from airstate.sinks.positions import upsert_latest_positions
+from airstate.sinks.versions import read_version
 from airstate.plans.sqlparts import SNAPSHOT_EPOCH, VALID_POSITION, haversine
 
 POSITION_COLUMNS = [
@@ -36,7 +37,7 @@ def aircraft_latest_position(spark: SparkSession, data_dir: str, table: str | No
     """Upsert the newest valid position of every aircraft into a current-position table."""
     path = table or f"{run_dir(spark, 'aircraft_latest_position')}/current"
     upsert_latest_positions(spark, raw_rows(spark, data_dir), path)
-    return spark.read.parquet(path).select("icao24", "snapshot_id", "state_pos", *POSITION_COLUMNS)
+    return read_version(spark, path).select("icao24", "snapshot_id", "state_pos", *POSITION_COLUMNS)
 
 
 def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

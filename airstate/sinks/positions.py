@@ -4,8 +4,8 @@ An upsert unions the table's rows with the newest valid position of each aircraf
 incoming rows and keeps, per icao24, the row with the greatest (snapshot_id, state_pos).
 That merge is commutative and idempotent: applying snapshots one at a time in any order,
 or applying the same rows twice, gives the same table, and an older state never replaces
-a newer one. The merged result is checkpointed to the shared checkpoint folder before the
-table is overwritten, so the write never reads the files it replaces.
+a newer one. Each upsert writes a new version of the table beside the last, so a run that
+stops halfway loses nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.operators.tracks import latest_positions
-from airstate.session import hadoop_fs, shared_dir
+from airstate.sinks.versions import read_version, write_version
 
 CURRENT_COLUMNS = [
     "snapshot_id", "state_pos", "callsign", "origin_country", "longitude", "latitude",
@@ -33,8 +33,4 @@ def merge_positions(current: DataFrame | None, incoming: DataFrame) -> DataFrame
 
 def upsert_latest_positions(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     """Upsert the newest valid positions of ``incoming`` into the table at ``path``."""
-    shared_dir(spark)
-    fs, jpath = hadoop_fs(spark, path)
-    current = spark.read.parquet(path) if fs.exists(jpath) else None
-    merged = merge_positions(current, incoming).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    write_version(merge_positions(read_version(spark, path), incoming), path)

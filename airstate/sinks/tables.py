@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.schema import PROCESSED_COLUMNS, PROCESSED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from airstate.session import hadoop_fs
 
 
 def write_snapshots(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write rows into a snapshot-partitioned table, replacing only the snapshots they hold.
 
-    Rows are clustered by ``snapshot_id`` within each task (a local sort, no shuffle), so a
-    task writes one file per snapshot it holds.
+    Rows are dealt out by ``snapshot_id`` first, so a snapshot gets one file however its rows
+    arrive; adaptive execution splits snapshots that are too large for one task.
     """
     cols = columns or [c for c in df.columns]
     (
         df.select(*cols)
-        .sortWithinPartitions("snapshot_id")
+        .hint("rebalance", F.col("snapshot_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id")
@@ -49,10 +50,15 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
 
 
-def snapshot_ids(df: DataFrame) -> DataFrame:
-    """Distinct snapshot ids of a table (one row each)."""
-    return df.select("snapshot_id").distinct()
+def clear_snapshots(spark: SparkSession, path: str, snapshots: DataFrame) -> None:
+    """Empty those partitions of the table at ``path`` that ``snapshots`` names, if it has them.
 
-
-def rows_of(df: DataFrame, snapshot_id: str) -> DataFrame:
-    return df.where(F.col("snapshot_id") == F.lit(snapshot_id))
+    Spark overwrites each with an empty file; snapshots the table lacks are left alone.
+    """
+    fs, root = hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return
+    held = spark.read.schema("snapshot_id string").parquet(path).select("snapshot_id").distinct()
+    for (sid,) in held.join(snapshots.select("snapshot_id"), "snapshot_id", "left_semi").toLocalIterator():
+        part = spark.read.parquet(f"{path}/snapshot_id={sid}")
+        spark.createDataFrame([], part.schema).write.mode("overwrite").parquet(f"{path}/snapshot_id={sid}")

@@ -27,6 +27,11 @@ from airstate.schema import STATE_FIELDS, STATE_WIDTH
 INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
+# A number after any run of other tokens; digits inside strings are passed over.
+NUMBER_OUTSIDE_STRING = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+)
+
 OUTCOMES = ("accepted", "empty", "not_json", "bad_width")
 
 
@@ -38,8 +43,12 @@ def classify(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     ``time_source`` and ``states`` (``array<array<variant>>`` for list-of-lists bodies).
     The raw ``body`` column is dropped once parsed unless ``keep_body``.
     """
-    v = F.try_parse_json(F.col("body"))
-    is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
+    # The parser stops after one value. Inside brackets it reads on, so a body counts as one
+    # object only if nothing but blanks follows it.
+    several = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    v = F.try_variant_get(several, "$[0]", "variant")
+    alone = F.try_variant_get(several, "$[1]", "variant").isNull()
+    is_object = v.isNotNull() & alone & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
     body = ["body"] if keep_body else []
     parsed = payloads.select(
         "payload_id", "landed_at", "feed", *body, v.alias("_v"), is_object.alias("_is_object")
@@ -140,10 +149,14 @@ def slot_text(classified_with_body: DataFrame) -> DataFrame:
     """States of list-of-lists bodies as text slots, values as written in the body.
 
     Takes ``classify(..., keep_body=True)`` output. JSON strings give their decoded text,
-    numbers their JSON text, ``true``/``false`` as text, null as null and nested arrays
+    numbers their text as it stands in the body, ``true``/``false`` as text, null as null and nested arrays
     compact JSON. One row per state with ``payload_id``, ``snapshot_id``, ``state_pos``.
     """
-    text = F.from_json(F.col("body"), "states array<array<string>>")["states"]
+    slots = lambda body: F.from_json(body, "states array<array<string>>")["states"]
+    plain = slots(F.col("body"))
+    quoted = slots(F.regexp_replace("body", NUMBER_OUTSIDE_STRING, '$1"$2"'))
+    as_written = lambda p, q: F.when(p.startswith("["), p).otherwise(q)
+    text = F.zip_with(plain, quoted, lambda p, q: F.zip_with(p, q, as_written))
     return classified_with_body.where(F.col("states").isNotNull()).select(
         "payload_id", "snapshot_id", F.posexplode(text).alias("state_pos", "slots")
     ).withColumn("state_pos", F.col("state_pos").cast("int"))

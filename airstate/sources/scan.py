@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airstate.schema import RAW_COLUMNS, RAW_SCHEMA
 
-# Folder level that names the snapshot: "snapshot_id=<id>" or the bare id.
-SNAPSHOT_FOLDER = r"/(?:snapshot_id=)?([0-9]{8}_[0-9]{6})/"
+# The nearest folder that names a snapshot: "snapshot_id=<id>" or the bare id.
+SNAPSHOT_FOLDER = r"^.*/(?:snapshot_id=)?([0-9]{8}_[0-9]{6})/"
 
 
 class NoParquetFilesError(FileNotFoundError):

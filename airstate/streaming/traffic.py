@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from airstate.functions.columns import cleaned_predicate, velocity_kmh
 from airstate.operators.ingest import decoded_states
 from airstate.session import hadoop_fs
+from airstate.sinks.versions import delete_folder, read_version, write_version
 from airstate.sources import payloads as P
 
 HOUR = 3600
+# Declared, since a batch without a countable payload leaves a folder without files.
+SEEN = "time_epoch bigint, payload_id bigint, batch_id int"
+COUNTS = "window_start timestamp, origin_country string, states bigint, batch_id int"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,7 +61,7 @@ class HourlyTrafficBatch:
             "time_epoch", F.col("m.payload_id").alias("payload_id")
         )
         if _exists(spark, self.seen_path):
-            seen = spark.read.parquet(self.seen_path).where(F.col("batch_id") < F.lit(int(batch_id)))
+            seen = spark.read.schema(SEEN).parquet(self.seen_path).where(F.col("batch_id") < F.lit(int(batch_id)))
             first = first.join(seen.select("time_epoch"), "time_epoch", "left_anti")
         first = first.checkpoint()
         _write_batch_partition(first, self.seen_path, batch_id)
@@ -88,7 +92,7 @@ def read_hourly_traffic(spark: SparkSession, out: str) -> DataFrame:
     if not _exists(spark, f"{out}/counts"):
         return spark.createDataFrame([], "window_start timestamp, origin_country string, states bigint")
     return (
-        spark.read.parquet(f"{out}/counts")
+        spark.read.schema(COUNTS).parquet(f"{out}/counts")
         .groupBy("window_start", "origin_country")
         .agg(F.sum("states").cast("long").alias("states"))
     )
@@ -108,14 +112,19 @@ def _newest_valid(rows: DataFrame) -> DataFrame:
 class LatestPositionsBatch:
     def __init__(self, table_path: str):
         self.table_path = table_path
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = decoded_states(P.classify(batch)).withColumn("t", F.col("snapshot_epoch"))
         fresh = _newest_valid(rows)
-        if _exists(spark, self.table_path):
-            fresh = _newest_valid(spark.read.parquet(self.table_path).unionByName(fresh))
-        fresh.checkpoint().write.mode("overwrite").parquet(self.table_path)
+        current = read_version(spark, self.table_path)
+        if current is not None:
+            fresh = _newest_valid(current.unionByName(fresh))
+        self.written.append(write_version(fresh, self.table_path))
+        # Readers may still hold the version before; older ones of this run can go.
+        while len(self.written) > 2:
+            delete_folder(spark, self.written.pop(0))
 
 
 def start_latest_positions(spark: SparkSession, source: DataFrame, out: str, available_now: bool = True):
@@ -127,6 +136,6 @@ def start_latest_positions(spark: SparkSession, source: DataFrame, out: str, ava
 
 
 def read_latest_positions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/current").select(
+    return read_version(spark, f"{out}/current").select(
         "icao24", "snapshot_id", "state_pos", "payload_id", *STREAM_POSITION_COLUMNS
     )

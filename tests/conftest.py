@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from airstate.plans import analysis, quality, rows, tracks
-from conftest import data_dir
+from table_folders import data_dir
 from helpers import assert_same_rows, duck
 
 CASES = {

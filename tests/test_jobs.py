@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate.operators.cleaning import clean
+from airstate.operators.quality import QualityGateError
 from airstate.plans import analysis, jobs
 from airstate.schema import PAYLOAD_SCHEMA, RAW_SCHEMA
 from airstate.sinks.reports import read_json_reports
 from airstate.sinks.tables import read_processed, read_raw, write_raw
 from airstate.sources.tables import read_state_vectors
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def rows(df):
@@ -36,7 +37,7 @@ def test_fail_stops_before_processed_write(spark, scratch):
         [("20240101_000000", 0, "abcdef", None, "A", None, 0, 1.0, 1.0, 1.0, False, 1.0, None, None, None, None,
           None, None, None)], RAW_SCHEMA)
     write_raw(bad, f"{scratch}/raw")
-    with pytest.raises(jobs.QualityGateError):
+    with pytest.raises(QualityGateError):
         jobs.clean_snapshot(spark, read_raw(spark, f"{scratch}/raw"), "20240101_000000", f"{scratch}/processed",
                             f"{scratch}/reports", lake=f"{scratch}/lake")
     assert read_json_reports(spark, f"{scratch}/reports").first()["status"] == "FAIL"

@@ -10,7 +10,7 @@ from airstate.operators import models, sketches, traffic
 from airstate.operators.cleaning import clean
 from airstate.plans import analysis, tracks
 from airstate.sources.tables import read_state_vectors
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_ground_classifier_held_out_accuracy(spark):

@@ -11,7 +11,7 @@ from airstate.operators.cleaning import clean
 from airstate.schema import RAW_SCHEMA
 from airstate.sinks.positions import merge_positions
 from airstate.sources.tables import read_state_vectors
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_histograms_add_up(spark):

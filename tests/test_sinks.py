@@ -12,7 +12,7 @@ from airstate.plans import ingest as ingest_plans
 from airstate.sinks import publish, reports, tables
 from airstate.sources.scan import NoParquetFilesError, scan_parquet_tree
 from airstate.sources.tables import read_state_vectors
-from conftest import data_dir
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from airstate.sources import payloads as P
 from airstate.sources.tables import read_landed_payloads
 from airstate.streaming import ingest as S
 from airstate.streaming import traffic as TS
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def rows(df):
