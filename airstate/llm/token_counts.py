@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ CACHE = "digest string, tokenizer string, n_tokens bigint"
 MAX_TOKENS = 2048
 # Characters encoded at once, which bounds a task's memory.
 BATCH_CHARS = 1_000_000
+# Words whose counts a task remembers before it starts afresh.
+REMEMBERED = 500_000
 
 
 def content_digest(text: Column, blanks_count: bool) -> Column:
@@ -38,6 +40,49 @@ def read_cache(spark: SparkSession, cache: str) -> DataFrame:
     return spark.read.schema(CACHE).parquet(cache).dropDuplicates(["digest", "tokenizer"])
 
 
+def _parts(texts: Iterable[str]) -> Iterator[list[str]]:
+    """``texts`` in lists of a bounded number of characters, one text at least in each."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= BATCH_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+class TokenCounter:
+    """Counts tokens as the tokenizer gives them, without begin, end or padding.
+
+    A tokenizer that drops white space never joins characters across it. A text's count is
+    then the sum of its words' counts, and each distinct word is encoded once.
+    """
+
+    def __init__(self, definition: str, blanks_count: bool):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.blanks_count = blanks_count
+        self.known: dict[bytes, int] = {}
+
+    def _encode(self, texts: list[str]) -> list[int]:
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        if self.blanks_count:
+            return self._encode(texts)
+        words = [t.encode().split() for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            self.known.update(zip(part, self._encode([w.decode() for w in part])))
+        return [sum(map(self.known.__getitem__, w)) for w in words]
+
+
 def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row of ``docs``.
 
@@ -62,21 +107,9 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: boo
 
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        counter = TokenCounter(definition, blanks_count)
         for batch in batches:
-            counts: list[int] = []
-            part: list[str] = []
-            size = 0
-            for text in [*batch, None]:
-                if text is None or size >= BATCH_CHARS:
-                    counts += map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))
-                    part, size = [], 0
-                if text is not None:
-                    part.append(text)
-                    size += len(text)
-            yield pd.Series(counts, dtype="int64")
+            yield pd.Series([n for part in _parts(batch) for n in counter.count(part)], dtype="int64")
 
     one_of_each = texts.join(
         missing.hint("shuffle_hash"),
