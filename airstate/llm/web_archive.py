@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstate.llm.common import stored
@@ -147,14 +147,20 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def _record_texts(spark: SparkSession, path: str, found: DataFrame, records: DataFrame) -> DataFrame:
-    """``file``, ``offset`` and whole ``text`` of ``records``, put together from their chunks.
+    """``file``, ``offset`` and ``text`` of the incomplete ``records``, put together from their chunks.
 
-    Chunks are looked up by their content, since a second read may deal them out otherwise.
+    A chunk belongs to the last record that starts at or before it. Chunks are looked up by
+    their content, since a second read may deal them out otherwise.
     """
-    parts = found.select("file", F.col("offset").alias("at"), "content", "size")
+    starts = records.select("file", "offset", F.struct("offset", "successor", "complete").alias("record"))
+    so_far = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    parts = found.join(starts, ["file", "offset"], "left").select(
+        "file", F.col("offset").alias("at"), "content", "size",
+        F.last("record", ignorenulls=True).over(so_far).alias("record"),
+    )
     wanted = stored(
-        records.select("file", "offset", "successor").join(parts, "file").where("at >= offset and at < successor")
-        .drop("successor"),
+        parts.where("not record.complete and at < record.successor")
+        .select("file", "record.offset", "at", "content", "size"),
         "archive",
     )
     texts = _chunks(spark, path).select(
@@ -175,8 +181,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     found = candidates(spark, path)
     records = stored(found.join(reachable(found), ["file", "offset"]), "archive")
-    split = stored(records.where("not complete"), "archive")
-    texts = _record_texts(spark, path, found, split).select(
+    split = records.where("not complete")
+    texts = _record_texts(spark, path, found, records).select(
         "file", "offset", F.octet_length(_payload(F.col("text"))).cast("long").alias("payload_bytes"),
         F.sha2(_payload(F.col("text")), 256).alias("payload_digest"),
     )
