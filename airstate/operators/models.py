@@ -25,6 +25,9 @@ GROUND_FEATURES = ("velocity", "baro_altitude", "geo_altitude", "vertical_rate")
 # Rows held out for testing: every state whose position in its payload is a multiple of 5.
 TEST_MODULUS = 5
 
+# Labelled states to which the classifier is fitted at most; all states are scored.
+MAX_FIT_ROWS = 2_000_000
+
 
 def _feature_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     cols = []
@@ -38,20 +41,24 @@ def _feature_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df, cols
 
 
-def ground_state_classifier(raw: DataFrame, seed: int = 7) -> DataFrame:
+def ground_state_classifier(raw: DataFrame, seed: int = 7, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Probability that each distinct state is on the ground, from a random forest.
 
-    Fitted only on labelled rows whose state_pos is not a multiple of 5; every distinct
-    (snapshot_id, state_pos) is scored.
+    Fitted only on labelled rows whose state_pos is not a multiple of 5. If there are more
+    than about ``max_fit_rows`` of them, an even share is chosen by a hash of the key, so
+    reruns choose alike. Every distinct (snapshot_id, state_pos) is scored.
     """
     states = raw.select("snapshot_id", "state_pos", "on_ground", *GROUND_FEATURES).dropDuplicates(
         ["snapshot_id", "state_pos"]
-    )
+    ).checkpoint()
     featured, cols = _feature_columns(states)
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(featured)
     train = assembled.where(
         F.col("on_ground").isNotNull() & ((F.col("state_pos") % TEST_MODULUS) != 0)
     ).withColumn("label", F.col("on_ground").cast("double"))
+    share = max_fit_rows / max(train.count(), 1)
+    if share < 1:
+        train = train.where(F.pmod(F.xxhash64("snapshot_id", "state_pos"), F.lit(1_000_000)) < int(share * 1_000_000))
     model = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=seed, subsamplingRate=0.8
     ).fit(train)

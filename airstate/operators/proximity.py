@@ -4,14 +4,16 @@ Candidate pairs come from a spatial hash join, not a cross join: every eligible
 placed in a cell of a 3-D grid over Earth-centred coordinates whose side equals the
 distance limit. Two states closer than the limit along the great circle are closer in a
 straight line too, so their cells differ by at most one step on every axis. One side of
-the join is replicated into the 27 neighbouring cells and joined on
-(snapshot_id, cell); the exact haversine distance and altitude difference then filter
-the candidates. Work grows with the number of truly nearby states, not with the square
+the join is replicated into its own cell and the 13 neighbours ahead of it, so that each
+pair meets once, and joined on (snapshot_id, cell); the exact haversine distance and
+altitude difference then filter the candidates. Work grows with the number of truly nearby states, not with the square
 of a snapshot's size.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from airstate.functions.columns import haversine_km, unit_vector_km, valid_posit
 PAIR_DISTANCE_KM = 9.26
 PAIR_HEIGHT_M = 304.8
 
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+_STEPS = (-1, 0, 1)
+_OFFSETS = [o for o in product(_STEPS, _STEPS, _STEPS) if o >= (0, 0, 0)]
 
 
 def eligible_states(raw: DataFrame) -> DataFrame:
@@ -46,31 +49,22 @@ def _cells(df: DataFrame, size_km: float) -> DataFrame:
 def close_pairs(raw: DataFrame, distance_km: float = PAIR_DISTANCE_KM, height_m: float = PAIR_HEIGHT_M) -> DataFrame:
     """Pairs (pos_a < pos_b) of eligible states of one snapshot within both limits."""
     states = _cells(eligible_states(raw), distance_km)
-    a = states.select(
-        "snapshot_id", "cx", "cy", "cz",
-        F.col("state_pos").alias("pos_a"), F.col("icao24").alias("icao24_a"),
-        F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"), F.col("baro_altitude").alias("alt_a"),
-    )
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
-    b = states.select(
-        "snapshot_id",
-        F.explode(offsets).alias("o"),
-        "cx", "cy", "cz",
-        F.col("state_pos").alias("pos_b"), F.col("icao24").alias("icao24_b"),
-        F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"), F.col("baro_altitude").alias("alt_b"),
-    ).select(
-        "snapshot_id",
-        (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"),
-        (F.col("cz") + F.col("o.dz")).alias("cz"),
-        "pos_b", "icao24_b", "lat_b", "lon_b", "alt_b",
+    state = F.struct("state_pos", "icao24", "latitude", "longitude", "baro_altitude")
+    offsets = F.array(*(F.struct(*(F.lit(d).alias(axis) for axis, d in zip("xyz", o))) for o in _OFFSETS))
+    ahead = states.select("snapshot_id", "cx", "cy", "cz", state.alias("b"), F.explode(offsets).alias("o")).select(
+        "snapshot_id", *((F.col(f"c{axis}") + F.col(f"o.{axis}")).alias(f"c{axis}") for axis in "xyz"),
+        "b", (F.col("o") == F.struct(F.lit(0), F.lit(0), F.lit(0))).alias("own_cell"),
     )
-    cand = a.join(b, ["snapshot_id", "cx", "cy", "cz"]).where(F.col("pos_a") < F.col("pos_b"))
-    dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    height = F.abs(F.col("alt_a") - F.col("alt_b"))
+    met = states.select("snapshot_id", "cx", "cy", "cz", state.alias("a")).join(ahead, ["snapshot_id", "cx", "cy", "cz"])
+    met = met.where(~F.col("own_cell") | (F.col("a.state_pos") < F.col("b.state_pos")))
+    # Structs compare by their first field, the position in the snapshot.
+    pairs = met.select("snapshot_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    dist = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
+    height = F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude"))
     return (
-        cand.select(
-            "snapshot_id", "pos_a", "pos_b", "icao24_a", "icao24_b",
+        pairs.select(
+            "snapshot_id", F.col("a.state_pos").alias("pos_a"), F.col("b.state_pos").alias("pos_b"),
+            F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"),
             dist.alias("distance_km"), height.alias("height_diff_m"),
         )
         .where((F.col("distance_km") < F.lit(distance_km)) & (F.col("height_diff_m") < F.lit(height_m)))
@@ -81,9 +75,9 @@ def connected_clusters(pairs: DataFrame) -> DataFrame:
     """Clusters of states linked by chains of close pairs, within each snapshot.
 
     Label propagation: every state starts with the least position among itself and its
-    neighbours, and repeatedly takes the least label among itself and its neighbours until
-    no label changes. Each round is one join and one aggregate over the edges, and its
-    result is written with ``checkpoint()`` to the session's shared checkpoint folder, so
+    neighbours, and repeatedly takes the least label among itself and its neighbours, then
+    that label's own label, until no label changes. Labels so travel ever longer steps, and
+    long chains take few rounds. Each round's result is written with ``checkpoint()`` to the session's shared checkpoint folder, so
     lineage stays one round long and a lost executor costs one round. Returns one row per
     state in at least one pair with ``cluster_id`` (least state_pos of its cluster) and
     ``cluster_size``.
@@ -110,6 +104,8 @@ def connected_clusters(pairs: DataFrame) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             break
+        further = labels.select("snapshot_id", F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = labels.join(further, ["snapshot_id", "label"]).select("snapshot_id", "node", F.col("next").alias("label"))
     sizes = labels.groupBy("snapshot_id", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, ["snapshot_id", "label"]).select(
         "snapshot_id",

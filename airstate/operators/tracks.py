@@ -1,17 +1,17 @@
 """Per-aircraft tracks: the states of one icao24 ordered by (snapshot_id, state_pos).
 
-Track operators need each state's predecessor and running counts along the track. A
-plain window partitioned by icao24 would put a whole track in one task, and one address
-(the placeholder ``000000`` of faulty transponders) can hold a large share of all rows.
-Predecessors and prefix sums are therefore computed in three levels, each with bounded
-groups:
+Track operators need each state's predecessor along the track. A plain window partitioned
+by icao24 would put a whole track in one task, and one address (the placeholder ``000000``
+of faulty transponders) can hold a large share of all rows. Tracks are therefore put
+together in three levels, each with bounded groups:
 
 1. within (icao24, snapshot): a window over the states of one aircraft in one snapshot;
 2. within (icao24, UTC day): a window over one summary row per snapshot;
 3. across days: a window over one summary row per (icao24, day).
 
-Level results are joined back on (icao24, snapshot_id) and (icao24, day). The largest
-window partition is then bounded by the snapshots of one day, whatever the volume.
+The largest window partition is then bounded by the snapshots of one day, whatever the
+volume. Distances and segments add up from level to level; only operators that report
+single states join the summaries back to them.
 """
 
 from __future__ import annotations
@@ -65,36 +65,6 @@ def with_previous(df: DataFrame, payload: list[str], prev: str = "prev") -> Data
     )
 
 
-def with_prefix_count(df: DataFrame, flag: str, out: str) -> DataFrame:
-    """Attach ``out``: the number of rows with ``flag`` true from the track's start up to
-    and including this state, computed in the same three levels."""
-    f = F.col(flag).cast("long")
-    w1 = Window.partitionBy(KEY, "snapshot_id").orderBy("state_pos").rowsBetween(Window.unboundedPreceding, 0)
-    level1 = df.withColumn("_in_snap", F.sum(f).over(w1))
-
-    snaps = (
-        df.groupBy(KEY, "snapshot_id")
-        .agg(F.sum(f).alias("_snap_total"))
-        .withColumn(_DAY, F.substring("snapshot_id", 1, 8))
-    )
-    w2 = Window.partitionBy(KEY, _DAY).orderBy("snapshot_id").rowsBetween(Window.unboundedPreceding, -1)
-    snaps = snaps.withColumn("_before_snap", F.coalesce(F.sum("_snap_total").over(w2), F.lit(0)))
-
-    days = snaps.groupBy(KEY, _DAY).agg(F.sum("_snap_total").alias("_day_total"))
-    w3 = Window.partitionBy(KEY).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_before_day", F.coalesce(F.sum("_day_total").over(w3), F.lit(0))).select(
-        KEY, _DAY, "_before_day"
-    )
-    snaps = snaps.join(days, [KEY, _DAY], "left").select(
-        KEY, "snapshot_id", (F.col("_before_snap") + F.col("_before_day")).alias("_offset")
-    )
-    return (
-        level1.join(snaps, [KEY, "snapshot_id"], "left")
-        .withColumn(out, F.col("_in_snap") + F.col("_offset"))
-        .drop("_in_snap", "_offset")
-    )
-
-
 def _distance_to_prev(prev: str = "prev") -> Column:
     return haversine_km(
         F.col(f"{prev}.latitude"), F.col(f"{prev}.longitude"), F.col("latitude"), F.col("longitude")
@@ -106,11 +76,60 @@ def valid_positions(raw: DataFrame) -> DataFrame:
     return distinct_states(raw.where(valid_position()), ["longitude", "latitude"])
 
 
+def _single_states(states: DataFrame) -> DataFrame:
+    """Every state as a run of its own, the input of ``_joined_runs``."""
+    end = F.struct("snapshot_id", "state_pos", "latitude", "longitude", "valid")
+    return states.select(
+        KEY, "snapshot_id", F.substring("snapshot_id", 1, 8).alias(_DAY),
+        F.lit(1).cast("long").alias("states"), F.lit(0.0).alias("km"), end.alias("first"), end.alias("last"),
+    )
+
+
+def _joined_runs(runs: DataFrame, keys: list[str], gap: int | None) -> DataFrame:
+    """Join consecutive runs of states that share ``keys``, except across more than ``gap`` seconds.
+
+    The leg between two runs counts if both of its ends have a valid position.
+    """
+    order = Window.partitionBy(*keys).orderBy("first.snapshot_id", "first.state_pos")
+    runs = runs.withColumn("prev", F.lag("last").over(order))
+    if gap is None:
+        apart = F.col("prev").isNull()
+    else:
+        elapsed = snapshot_epoch(F.col("first.snapshot_id")) - snapshot_epoch(F.col("prev.snapshot_id"))
+        apart = elapsed.isNull() | (elapsed > F.lit(int(gap)))
+    leg = haversine_km(
+        F.col("prev.latitude"), F.col("prev.longitude"), F.col("first.latitude"), F.col("first.longitude")
+    )
+    joins = ~F.col("apart") & F.col("prev.valid") & F.col("first.valid")
+    return (
+        runs.withColumn("apart", apart)
+        .withColumn(
+            "segment_no",
+            F.sum(F.col("apart").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
+        )
+        .withColumn("km", F.col("km") + F.when(joins, leg).otherwise(F.lit(0.0)))
+        .groupBy(*keys, "segment_no")
+        .agg(
+            F.sum("states").alias("states"), F.sum("km").alias("km"),
+            F.min("first").alias("first"), F.max("last").alias("last"),
+        )
+    )
+
+
+def _track_runs(states: DataFrame, gap: int | None) -> DataFrame:
+    """The runs of each track: states are joined within snapshots, then within days, then over days.
+
+    No level goes back to the rows of the one below, so each state moves once.
+    """
+    snapshots = _joined_runs(_single_states(states), [KEY, "snapshot_id", _DAY], gap).drop("segment_no")
+    days = _joined_runs(snapshots, [KEY, _DAY], gap).drop("segment_no")
+    return _joined_runs(days, [KEY], gap)
+
+
 def distance_flown(raw: DataFrame) -> DataFrame:
     """Positions and total great-circle km between consecutive valid positions per aircraft."""
-    linked = with_previous(valid_positions(raw), ["longitude", "latitude"])
-    leg = F.when(F.col("prev").isNotNull(), _distance_to_prev()).otherwise(F.lit(0.0))
-    return linked.groupBy(KEY).agg(F.count(F.lit(1)).alias("positions"), F.sum(leg).alias("distance_km"))
+    runs = _track_runs(valid_positions(raw).withColumn("valid", F.lit(True)), None)
+    return runs.select(KEY, F.col("states").alias("positions"), F.col("km").alias("distance_km"))
 
 
 def position_jumps(raw: DataFrame, max_kmh: float = 1500.0) -> DataFrame:
@@ -155,22 +174,12 @@ def track_segments(raw: DataFrame, gap: int = 3600) -> DataFrame:
     Distances sum the legs between consecutive states of a segment that both have a valid
     position.
     """
-    valid = valid_position()
-    states = distinct_states(raw.withColumn("_valid", valid), ["longitude", "latitude", "_valid"])
-    linked = with_previous(states, ["longitude", "latitude", "_valid"])
-    elapsed = snapshot_epoch("snapshot_id") - snapshot_epoch(F.col("prev.snapshot_id"))
-    # The linked states feed every branch of the prefix count; checkpointing them to the
-    # shared folder computes the predecessor pass once and cuts the lineage there.
-    starts = linked.withColumn("_start", F.col("prev").isNull() | (elapsed > F.lit(int(gap)))).checkpoint()
-    numbered = with_prefix_count(starts, "_start", "segment_no")
-    leg = F.when(
-        ~F.col("_start") & F.col("_valid") & F.col("prev._valid"), _distance_to_prev()
-    ).otherwise(F.lit(0.0))
-    return numbered.groupBy(KEY, F.col("segment_no").cast("int").alias("segment_no")).agg(
-        F.min("snapshot_id").alias("first_snapshot_id"),
-        F.max("snapshot_id").alias("last_snapshot_id"),
-        F.count(F.lit(1)).alias("states"),
-        F.sum(leg).alias("distance_km"),
+    valid = F.coalesce(valid_position(), F.lit(False))
+    states = distinct_states(raw.withColumn("valid", valid), ["longitude", "latitude", "valid"])
+    return _track_runs(states, gap).select(
+        KEY, "segment_no",
+        F.col("first.snapshot_id").alias("first_snapshot_id"), F.col("last.snapshot_id").alias("last_snapshot_id"),
+        "states", F.col("km").alias("distance_km"),
     )
 
 

@@ -21,7 +21,6 @@ def aircraft_distance_flown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_track_segments(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFrame:
-    shared_dir(spark)
     return tracks.track_segments(raw_rows(spark, data_dir), gap)
 
 
@@ -50,6 +49,7 @@ def proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ground_state_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     return models.ground_state_classifier(raw_rows(spark, data_dir))
 
 
