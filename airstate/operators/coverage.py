@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airstate.functions.timefmt import snapshot_day, snapshot_epoch
 
+# Snapshots that one task compares with those before them.
+BLOCK_SNAPSHOTS = 10_000
+
 
 def _gap(start, end):
     """A gap that sorts by length, the earlier first among equals."""
@@ -41,6 +44,32 @@ def snapshot_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def thin_snapshots(raw: DataFrame, window: int = 24, ratio: float = 0.5) -> DataFrame:
+    """Snapshots with fewer states than ``ratio`` times the median of the ``window`` before them.
+
+    Snapshots are numbered by day and dealt into blocks. Each block borrows the last
+    snapshots of the one before, so no task needs them all in order.
+    """
+    sizes = raw.groupBy("snapshot_id").agg(F.count_distinct("state_pos").alias("states")).withColumn("day", snapshot_day())
+    days = sizes.groupBy("day").agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("day", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    turn = F.row_number().over(Window.partitionBy("day").orderBy("snapshot_id"))
+    numbered = sizes.withColumn("turn", turn).join(days, "day").withColumn("n", F.col("earlier") + F.col("turn") - 1)
+    length = max(BLOCK_SNAPSHOTS, window)
+    block = F.floor(F.col("n") / length)
+    lent = F.when(F.col("n") % length >= length - window, block + 1)
+    dealt = numbered.withColumn("own", block).withColumn("block", F.explode(F.array_compact(F.array(block, lent))))
+    before = Window.partitionBy("block").orderBy("n").rowsBetween(-window, -1)
+    dealt = dealt.withColumn("before", F.sort_array(F.collect_list("states").over(before)))
+    middle = lambda up: F.get("before", F.floor((F.size("before") - 1 + up) / 2).cast("int"))
+    return (
+        dealt.where("own = block")
+        .select("snapshot_id", "states", ((middle(0) + middle(1)) / 2).alias("expected"))
+        .where(F.col("states") < F.col("expected") * ratio)
+    )
+
+
 def sensor_coverage(raw: DataFrame) -> DataFrame:
     """States that each receiver saw, and the share of all states that any receiver saw."""
     states = raw.groupBy("snapshot_id", "state_pos").agg(F.first("sensors", ignorenulls=True).alias("sensors"))

@@ -183,6 +183,27 @@ def track_segments(raw: DataFrame, gap: int = 3600) -> DataFrame:
     )
 
 
+def callsign_changes(raw: DataFrame, gap: int = 3600) -> DataFrame:
+    """States whose callsign differs from the last one their aircraft sent in the same segment.
+
+    Callsigns lose surrounding blanks. States without one hold a segment together but are
+    otherwise passed over.
+    """
+    named = raw.withColumn("callsign", F.trim("callsign")).where("callsign <> ''")
+    linked = with_previous(distinct_states(named, ["callsign"]), ["callsign"])
+    changes = linked.where("prev.callsign <> callsign").select(
+        KEY, "snapshot_id", "state_pos", "callsign",
+        F.col("prev.snapshot_id").alias("prev_snapshot_id"), F.col("prev.callsign").alias("prev_callsign"),
+    )
+    segments = track_segments(raw, gap).select(F.col(KEY).alias("track"), "first_snapshot_id", "last_snapshot_id")
+    unbroken = (
+        (F.col(KEY) == F.col("track"))
+        & (F.col("prev_snapshot_id") >= F.col("first_snapshot_id"))
+        & (F.col("snapshot_id") <= F.col("last_snapshot_id"))
+    )
+    return changes.join(segments, unbroken, "left_semi")
+
+
 def latest_positions(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Newest state with a valid position per aircraft (greatest snapshot_id, then state_pos).
 

@@ -28,6 +28,11 @@ def implausible_position_jumps(spark: SparkSession, data_dir: str, max_kmh: floa
     return tracks.position_jumps(raw_rows(spark, data_dir), max_kmh)
 
 
+def callsign_changes(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFrame:
+    """Aircraft whose callsign changes in flight, a sign of shared or misread addresses."""
+    return tracks.callsign_changes(raw_rows(spark, data_dir), gap)
+
+
 def takeoff_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.ground_transitions(raw_rows(spark, data_dir))
 
@@ -106,6 +111,17 @@ SELECT icao24, CAST(segment_no AS INTEGER) AS segment_no, min(snapshot_id) AS fi
                 ELSE 0.0 END) AS distance_km
 FROM n GROUP BY icao24, segment_no"""
 
+CALLSIGN_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT icao24, snapshot_id, state_pos, trim(callsign) AS callsign FROM state_vectors),
+l AS (SELECT *, {SNAPSHOT_EPOCH} - epoch(strptime(lag(snapshot_id) OVER w, '%Y%m%d_%H%M%S')) AS elapsed
+      FROM d WINDOW w AS (PARTITION BY icao24 ORDER BY snapshot_id, state_pos)),
+n AS (SELECT *, sum(CAST(elapsed IS NULL OR elapsed > 3600 AS INTEGER))
+                OVER (PARTITION BY icao24 ORDER BY snapshot_id, state_pos ROWS UNBOUNDED PRECEDING) AS segment_no FROM l),
+c AS (SELECT icao24, snapshot_id, state_pos, callsign, lag(snapshot_id) OVER w AS prev_snapshot_id,
+             lag(callsign) OVER w AS prev_callsign
+      FROM n WHERE callsign <> '' WINDOW w AS (PARTITION BY icao24, segment_no ORDER BY snapshot_id, state_pos))
+SELECT * FROM c WHERE prev_callsign <> callsign"""
+
 AIRCRAFT_LATEST_POSITION_SQL = f"""
 SELECT icao24, snapshot_id, state_pos, callsign, origin_country, longitude, latitude, baro_altitude, velocity,
        true_track, on_ground

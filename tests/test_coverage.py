@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from helpers import assert_same_rows, duck
 from table_folders import data_dir
 
+from airstate.operators import coverage as operators
 from airstate.plans import coverage
 from airstate.sources.legacy import with_reject_reason
 
 
-@pytest.mark.parametrize("name", ["snapshot_gap_report", "sensor_coverage", "vertical_rate_profile"])
+@pytest.mark.parametrize("name", ["snapshot_gap_report", "sensor_coverage", "vertical_rate_profile", "missing_country_fill"])
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_reports_equal_sql(spark, name, folder):
     df = getattr(coverage, name)(spark, data_dir(folder))
@@ -19,6 +22,21 @@ def test_reports_equal_sql(spark, name, folder):
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 
 
+@pytest.mark.parametrize("block", [24, 30, 10_000])
+def test_thin_snapshots(spark, monkeypatch, block):
+    """Sizes are made up: a snapshot is thin next to the 24 before it, wherever blocks end."""
+    monkeypatch.setattr(operators, "BLOCK_SNAPSHOTS", block)
+    sizes = [40 + i % 7 for i in range(100)]
+    for at in (0, 1, 23, 24, 25, 60, 61, 99):
+        sizes[at] = 9
+    ids = [f"202603{1 + i // 24:02d}_{i % 24:02d}0000" for i in range(100)]
+    rows = [(s, p) for s, n in zip(ids, sizes) for p in [*range(n), 0]]
+    got = operators.thin_snapshots(spark.createDataFrame(rows, "snapshot_id string, state_pos int")).collect()
+    medians = {i: statistics.median(sizes[max(0, i - 24) : i]) for i in range(1, 100)}
+    expected = {(ids[i], sizes[i], float(m)) for i, m in medians.items() if sizes[i] < 0.5 * m}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_reject_reasons(spark):
     names = {
         "flights_raw_20260301_120000.parquet": None, "flights_raw_20260301_120000 (1).parquet": "copy",

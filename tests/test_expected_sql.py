@@ -11,6 +11,7 @@ from table_folders import data_dir
 from helpers import assert_same_rows, duck
 
 CASES = {
+    "callsign_changes": (tracks.callsign_changes, tracks.CALLSIGN_CHANGES_SQL),
     "require_position_callsign": (rows.require_position_callsign, rows.REQUIRE_POSITION_CALLSIGN_SQL),
     "velocity_kmh": (rows.velocity_kmh, rows.VELOCITY_KMH_SQL),
     "drop_incomplete": (rows.drop_incomplete, rows.DROP_INCOMPLETE_SQL),
