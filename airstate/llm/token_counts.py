@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airstate.llm.common import BLANK, BLANKS, stored, texts_of
+from airstate.llm.common import BLANK, BLANKS, stored, text_key, texts_of
 from airstate.session import hadoop_fs, read_table, run_dir
 
 CACHE = "digest string, tokenizer string, n_tokens bigint"
@@ -97,12 +97,13 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: boo
     spark = docs.sparkSession
     version = spark.range(1).select(F.sha2(F.lit(definition), 256)).first()[0]
     texts = texts_of(docs).withColumn("digest", content_digest(F.col("text"), blanks_count))
-    keys = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "tokens")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    keys = stored(texts.select("doc_id", text_key().alias("text_key"), n_bytes, "digest"), "tokens")
     known = read_cache(spark, cache).where(F.col("tokenizer") == version)
     missing = (
-        keys.groupBy("digest").agg(F.min("doc_id").alias("from_id"))
+        keys.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key")).alias("from"))
         .join(known, "digest", "left_anti")
-        .withColumnRenamed("digest", "missing")
+        .select("digest", F.col("from.doc_id").alias("from_id"), F.col("from.text_key").alias("from_key"))
     )
 
     @F.pandas_udf("long")
@@ -111,9 +112,10 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: boo
         for batch in batches:
             yield pd.Series([n for part in _parts(batch) for n in counter.count(part)], dtype="int64")
 
-    one_of_each = texts.join(
+    # One text of each digest is found by its id and a cheap hash, not by digesting all texts again.
+    one_of_each = texts_of(docs).join(
         missing.hint("shuffle_hash"),
-        (F.col("digest") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("from_id")),
+        (text_key() == F.col("from_key")) & F.col("doc_id").eqNullSafe(F.col("from_id")),
     )
     one_of_each.select("digest", F.lit(version).alias("tokenizer"), n_tokens("text").alias("n_tokens")).write.mode(
         "append"
