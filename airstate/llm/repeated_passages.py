@@ -31,6 +31,8 @@ PATH = "doc bigint, text_key bigint, anchor bigint, path bigint, start int, edge
 EDGE = "doc bigint, text_key bigint, anchor bigint, edge bigint, start int"
 # Documents without an id count as later than all others.
 LAST = 2**63 - 1
+# A passage is hot if it holds more than one in this many rows.
+HOT_PART = 1000
 
 
 def _chain(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -125,6 +127,22 @@ def _spans(start: str | Column, edges: str | Column) -> Column:
     return F.sort_array(F.collect_set(F.struct(F.col(start).alias("start"), edges.alias("edges"))))
 
 
+def _with_first(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``first``, the smallest ``doc`` among the stored ``rows`` with the same anchor and ``key``.
+
+    Only what stands twice or more is looked up. A passage that a large part of all
+    documents share would send its rows to one task, so passages with over a thousandth of
+    all rows are joined by broadcast. There are fewer than a thousand of these at any size.
+    """
+    keys = ["anchor", key]
+    shared = rows.groupBy(keys).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = stored(shared, "passages")
+    hot = F.col("n") * HOT_PART > rows.count()
+    common = F.broadcast(shared.where(hot).drop("n"))
+    others = rows.join(common, keys, "left_anti").join(shared.where(~hot).drop("n"), keys, "left")
+    return rows.join(common, keys).unionByName(others.withColumn("first", F.coalesce("first", "doc")))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The windows of each document whose words also start in a document with a smaller id.
 
@@ -133,9 +151,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     keyed = _keyed(docs).drop("doc_id")
     found = stored(paths(keyed, window), "passages")
-    firsts = found.groupBy("anchor", "path").agg(F.min("doc").alias("first"))
-    branching = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    whole = found.join(firsts, ["anchor", "path"])
+    branching = found.groupBy("anchor").agg(F.min("path").alias("least"), F.max("path").alias("most"))
+    branching = branching.where("least < most").select("anchor")
+    whole = _with_first(found, "path")
     whole = stored(
         whole.select("doc", "text_key", "anchor", "start", "edges", (F.col("doc") > F.col("first")).alias("repeated")),
         "passages",
@@ -144,8 +162,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     open_paths = open_paths.groupBy("doc", "text_key").agg(_spans("start", F.col("edges")).alias("places"))
     texts = keyed.join(open_paths, ["doc", "text_key"]).select("doc", "text_key", "text", "places")
     edges = stored(single_edges(texts, window), "passages")
-    first_edges = edges.groupBy("anchor", "edge").agg(F.min("doc").alias("first"))
-    single = edges.join(first_edges, ["anchor", "edge"]).where(F.col("doc") > F.col("first"))
+    single = _with_first(edges, "edge").where(F.col("doc") > F.col("first"))
     places = whole.where("repeated").select("doc", "text_key", "start", "edges").unionAll(
         single.select("doc", "text_key", "start", F.lit(1).alias("edges"))
     )

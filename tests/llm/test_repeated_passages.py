@@ -3,6 +3,7 @@ import random
 import numpy as np
 from llm.corpus_rows import ODD, prose, table
 
+from airstate.llm import repeated_passages
 from airstate.llm.repeated_passages import run_hashes, without_repeats
 
 
@@ -40,8 +41,10 @@ def corpus(window):
     return texts + [texts[12], texts[15], " ".join(edited), "again " * 5 * window, "again " * 3 * window, shared[0]]
 
 
-def test_cut_words_equal_those_of_all_windows(spark):
-    for window in (7, 50):
+def test_cut_words_equal_those_of_all_windows(spark, monkeypatch):
+    # Passages are looked up by broadcast, partly so, and all by shuffle.
+    for window, hot_part in (7, 1000), (7, 40), (50, 1000), (50, 1):
+        monkeypatch.setattr(repeated_passages, "HOT_PART", hot_part)
         texts = corpus(window)
         rng = random.Random(2)
         ids = rng.sample(range(1000), len(texts) - 2) + [None, None]
