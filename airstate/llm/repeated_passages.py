@@ -133,14 +133,18 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     Only what stands twice or more is looked up. A passage that a large part of all
     documents share would send its rows to one task, so passages with over a thousandth of
     all rows are joined by broadcast. There are fewer than a thousand of these at any size.
+    Their rows need no second lookup and are spread over all tasks of the join that follows.
     """
     keys = ["anchor", key]
     shared = rows.groupBy(keys).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = stored(shared, "passages")
     hot = F.col("n") * HOT_PART > rows.count()
-    common = F.broadcast(shared.where(hot).drop("n"))
-    others = rows.join(common, keys, "left_anti").join(shared.where(~hot).drop("n"), keys, "left")
-    return rows.join(common, keys).unionByName(others.withColumn("first", F.coalesce("first", "doc")))
+    common = shared.where(hot).select(*keys, F.col("first").alias("common_first"))
+    others = shared.where(~hot).select(F.col("anchor").alias("at"), F.col(key).alias("of"), "first")
+    place = F.when(F.col("common_first").isNull(), F.col(key)).otherwise(F.xxhash64("doc", "start"))
+    looked_up = rows.join(F.broadcast(common), keys, "left").withColumn("place", place)
+    found = looked_up.join(others, (F.col("anchor") == F.col("at")) & (F.col("place") == F.col("of")), "left")
+    return found.withColumn("first", F.coalesce("common_first", "first", "doc")).select(*rows.columns, "first")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
