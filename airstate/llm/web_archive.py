@@ -43,7 +43,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         "\r\n",
         F.concat(F.lit("WARC-Type: "), F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
         F.concat(F.lit("WARC-Record-ID: "), page_name(F.col("page_id"))),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", "[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), digest),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), page_name(F.col("first")))),
