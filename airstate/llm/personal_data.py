@@ -19,8 +19,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}_]++"
 KINDS = ["email", "ip", "card", "phone", "remove", "generalise"]
 BASE_KINDS = 4
+PLACES = "array<struct<kind:int,start:int,end:int>>"
 
-# Characters on either side of an entity in which its revealing terms are sought.
+# Characters on either side of an entity that make up the context of one mention.
 REACH = 60
 # Share of an entity's information that a term must carry to be generalised or removed.
 GENERALISE_AT, REMOVE_AT = 0.75, 0.9
@@ -74,56 +75,108 @@ def _entities(text: str) -> Column:
     return F.sort_array(F.concat(*(of(k, p) for k, p in enumerate((EMAIL, IP, CARD, PHONE)))))
 
 
-def _terms_near(entities: DataFrame) -> DataFrame:
-    """One row for each whole word near an entity: ``row``, ``entity``, ``context``, ``term``, place."""
+def _without(text: Column, found: Column) -> Column:
+    """``text`` with blanks in place of its entities, so that all other places stay the same."""
+    size = lambda s: s["end"] - s["start"]
+    return F.aggregate(
+        found, text, lambda t, s: F.overlay(t, F.repeat(F.lit(" "), size(s)), s["start"] + 1, size(s))
+    )
+
+
+def _terms_beside(entities: DataFrame) -> DataFrame:
+    """One row for each whole word beside an entity: ``row``, ``entity``, ``term``, ``context``."""
     before = F.filter(
         find_spans("before", TERM), lambda s: (s["start"] > 0) | (F.col("from") == 0)
     )
     after = F.filter(find_spans("after", TERM), lambda s: s["end"] < REACH)
-    shifted = lambda spans, by: F.transform(
-        spans,
-        lambda s: F.struct(
-            (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("term")
+    return entities.select(
+        "row", "entity", F.explode(F.transform(F.concat(before, after), lambda s: F.lower(s["value"]))).alias("term"),
+        F.xxhash64("before", "after").alias("context"),
+    )
+
+
+def _terms_sharing(rows: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row for each word of a document and each of its entities that other documents have too.
+
+    The columns are those of ``_terms_beside``; the context is that of the word, given by
+    the words next to it. A word that a document repeats has one context there.
+    """
+    shared = entities.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1")
+    entities = entities.join(shared, "entity", "left_semi")
+    words = F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0))
+    next_to = F.transform(
+        "words",
+        lambda w, i: F.struct(
+            w.alias("term"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("context")
         ),
     )
-    return entities.select(
-        "row", "entity", F.xxhash64("before", "after").alias("context"),
-        F.inline(F.concat(shifted(before, F.col("from")), shifted(after, F.col("end")))),
+    terms = (
+        rows.join(entities, "row", "left_semi").select("row", words.alias("words"))
+        .select("row", F.inline(next_to))
+        .groupBy("row", "term").agg(F.min("context").alias("context"))
     )
+    return entities.join(terms, "row").select("row", "entity", "term", "context")
 
 
-def disclosure(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """How much of each entity's information a nearby term carries: ``entity``, ``term``, ``share``.
+def disclosure(docs: DataFrame, entities: DataFrame, met: DataFrame) -> DataFrame:
+    """How much of each entity's information a term carries: ``entity``, ``term``, ``share``.
 
     The share is the pointwise mutual information of term and entity, over the
     information content of the entity, both from document counts over the whole corpus.
-    A common word scores near 0; a word that only ever stands by one entity scores 1.
-    Pairs that meet in a single context are left out, since copies of one passage say
-    nothing about how term and entity go together.
+    A common word scores near 0; a word that only ever shares documents with one entity
+    scores 1. Pairs that meet in a single context are left out, since copies of one passage
+    say nothing about how term and entity go together. So are pairs that never stand side
+    by side and share so few documents that some word would do so by chance.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     term_docs = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("in_term"))
-    met = near.select("entity", "term", "context", "row").distinct()
-    contexts = met.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("contexts")
-    )
-    together = met.select("entity", "term", "row").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("in_both")
-    )
-    entity_docs = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("in_entity"))
-    pairs = stored(
-        together.join(contexts.where(F.col("contexts") >= MIN_CONTEXTS), ["entity", "term"])
-        .join(entity_docs, "entity"),
-        "disclosure",
-    )
+    entity_docs = entities.groupBy("entity").agg(F.count("*").alias("in_entity"))
     n = F.lit(float(docs.count()))
     information = F.log(n / F.col("in_entity"))
+    contexts = F.col("contexts")
+    together = (
+        met.groupBy("entity", "term", "beside")
+        .agg(F.count_distinct("row").alias("in_both"), F.count_distinct("context").alias("contexts"))
+        .join(entity_docs, "entity")
+        .groupBy("entity", "term", "in_entity")
+        .agg(
+            F.max("in_both").alias("in_both"),
+            F.max(
+                (contexts >= MIN_CONTEXTS) & (F.col("beside") | (contexts * information >= F.log(n)))
+            ).alias("known"),
+        )
+    )
+    pairs = stored(together.where("known").drop("known"), "disclosure")
     mutual = F.log(n * F.col("in_both") / (F.col("in_entity") * F.col("in_term")))
     return pairs.join(term_docs, "term").select(
         "entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("share")
     )
 
 
+def _places(text: str, terms: str) -> Column:
+    """``start``, ``end`` and ``kind`` of every word of ``text`` that the map ``terms`` gives a kind."""
+    words = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+    pairs = F.arrays_zip(F.slice(F.split(text, TERM, -1), 1, F.size(words)).alias("gap"), words.alias("word"))
+    start = lambda a, x: a["at"] + F.char_length(x["gap"])
+    end = lambda a, x: start(a, x) + F.char_length(x["word"])
+    kind = lambda x: F.col(terms)[F.lower(x["word"])]
+    return F.aggregate(
+        pairs,
+        F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("places")),
+        lambda a, x: F.struct(
+            end(a, x).alias("at"),
+            F.when(
+                kind(x).isNotNull(),
+                F.concat(
+                    a["places"],
+                    F.array(F.struct(kind(x).alias("kind"), start(a, x).alias("start"), end(a, x).alias("end"))),
+                ),
+            ).otherwise(a["places"]).alias("places"),
+        ),
+        lambda a: a["places"],
+    )
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document with its personal data and the terms that reveal it.
 
@@ -131,41 +184,42 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     start), arrays of ``kind``, ``start`` and ``end``. Kinds index ``KINDS``. Entities are
     mail and network addresses, payment cards and phone numbers. A term is ``remove`` or
     ``generalise`` if the corpus shows that it carries most of what identifies an entity
-    near it. Null and empty texts have neither. Every input row gives one row, repeated
-    rows too. Only digests of entities and the words around them are stored.
+    of its document, wherever in the document it stands; all its places are given. Null and
+    empty texts have neither. Every input row gives one row, repeated rows too. Entities
+    are stored as digests only, and the texts that hold them with blanks in their place.
     """
     texts = texts_of(docs)
     rows = texts.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", text_key().alias("text_key"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text", text_key().alias("text_key"),
         _entities("text").alias("found"),
     )
-    rows = stored(rows, "personal-data")
-    near = stored(_terms_near(rows.select("row", F.inline("found"))), "personal-data")
+    rest = F.when(F.size("found") > 0, _without(F.col("text"), F.col("found")))
+    rows = stored(rows.withColumn("rest", rest).drop("text"), "personal-data")
+    mentions = rows.select("row", F.inline("found"))
+    entities = mentions.select("row", "entity").distinct()
+    met = stored(
+        _terms_beside(mentions).withColumn("beside", F.lit(True))
+        .union(_terms_sharing(rows, entities).withColumn("beside", F.lit(False))),
+        "personal-data",
+    )
     share = F.col("share")
-    telling = disclosure(texts, near).where(share >= GENERALISE_AT)
+    telling = disclosure(texts, entities, met).where(share >= GENERALISE_AT)
     terms = (
-        near.join(telling, ["entity", "term"])
-        .groupBy("row", "start", "end")
+        met.join(telling, ["entity", "term"])
+        .groupBy("row", "term")
         .agg(F.max("share").alias("share"))
         .groupBy("row")
         .agg(
-            F.sort_array(
-                F.collect_list(
-                    F.struct("start", "end", F.when(share >= REMOVE_AT, 4).otherwise(5).alias("kind"))
-                )
-            ).alias("terms")
+            F.map_from_entries(
+                F.collect_list(F.struct("term", F.when(share >= REMOVE_AT, 4).otherwise(5).alias("kind")))
+            ).alias("telling")
         )
     )
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    joined_rows = rows.join(terms, "row", "left")
-    found = F.transform("found", place)
-    clear = lambda s: ~F.exists("found", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
-    return joined_rows.select(
-        "doc_id", "text_key", found.alias("entities"),
-        F.coalesce(
-            F.transform(F.filter("terms", clear), place),
-            F.array().cast("array<struct<kind:int,start:int,end:int>>"),
-        ).alias("terms"),
+    return rows.join(terms, "row", "left").select(
+        "doc_id", "text_key", F.transform("found", place).alias("entities"),
+        F.when(F.col("telling").isNotNull(), _places("rest", "telling"))
+        .otherwise(F.array().cast(PLACES)).alias("terms"),
     )
 
 

@@ -56,6 +56,25 @@ def test_terms_that_only_stand_by_one_entity_are_found(spark):
     assert "[EMAIL]" in text[0] and "Zorblat" not in text[0] and text[20] == prose(212, 60)
 
 
+def test_terms_far_from_their_entity_are_found_wherever_they_stand(spark):
+    # The name and the address are made up for this test.
+    far = [
+        f"{prose(i, 9)} zed@example.org {prose(20 + i, 60)} Zorblat {prose(40 + i, 60)} Zorblat 𝄞 zorblat, {prose(60 + i, 9)}"
+        for i in range(4)
+    ]
+    beside = [f"{prose(80 + i, 9)} Quixent +1 (555) 010-0199 {prose(90 + i, 60)} Quixent." for i in range(3)]
+    copied = f"{prose(100, 60)} Vexomil {prose(101, 60)} 192.0.2.7 {prose(102, 60)}"
+    copies = [copied, copied + " island", "castle " + copied]
+    texts = far + beside + copies + [prose(200 + i, 60) for i in range(40)]
+    docs = table(spark, texts)
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.terms] for r in find_personal_data(docs).collect()}
+    assert all([w for w in got[i] if w.lower() == "zorblat"] == ["Zorblat", "Zorblat", "zorblat"] for i in range(4))
+    assert all(got[i].count("Quixent") == 2 for i in range(4, 7))
+    assert not any("Vexomil" in got[i] for i in range(7, 10)) and not any(got[i] for i in range(10, 50))
+    clean = {r.doc_id: r.text for r in sanitised(docs).collect()}
+    assert not any("zorblat" in clean[i].lower() or "Quixent" in clean[i] for i in range(7))
+
+
 def test_odd_rows_pass_through(spark):
     docs = table(spark, [None, "", "mail a@b.example", "mail a@b.example"], ids=[None, 1, 2, 2])
     clean = sanitised(docs)
