@@ -15,7 +15,26 @@ from pyspark.sql import functions as F
 
 from airstate.llm.common import stored, texts_of
 
-# The sentences by which common licences are stated in file headers and licence files.
+
+def _gnu(kind: str, version: str, date: str) -> tuple[str, ...]:
+    name = f"GNU {kind}General Public License"
+    return (
+        f"This work is licensed under the {name}, version {version}",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        f"{name} as published by the Free Software Foundation, either version {version} of the License",
+        f"{name} Version {version}, {date}",
+    )
+
+
+def _commons(code: str, name: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {code} 4.0",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License",
+    )
+
+
+# The notices by which common licences are stated in file headers and licence files. Close
+# relatives are all listed, since a notice goes to the nearest.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -25,29 +44,38 @@ NOTICES = {
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+        'and associated documentation files (the "Software"), to deal in the Software without restriction, '
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
+    "GPL-3.0": _gnu("", "3", "29 June 2007"),
+    "GPL-2.0": _gnu("", "2", "June 1991"),
+    "LGPL-3.0": _gnu("Lesser ", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1", "February 1999"),
+    "AGPL-3.0": _gnu("Affero ", "3", "19 November 2007"),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
+    "CC-BY-4.0": _commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
 TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 SENTENCE = re.compile(r"\n|(?<=[.!?;])\s")
+# Comment marks made of letters; all others hold no terms.
+COMMENT = re.compile(r"(?im)^[ \t]*(?:dnl|rem|c)[ \t]+")
 # Terms are counted in this many hashed slots, which bounds the weights that tasks share.
 SLOTS = 1 << 18
 LEAST_COSINE = 0.75
@@ -97,7 +125,13 @@ class Templates:
     def __init__(self, weights: np.ndarray, least: float):
         self.weights, self.least = weights, least
         self.vectors = [(name, self.vector(terms_of(s))) for name, notices in NOTICES.items() for s in notices]
-        # A sentence that is near enough to a notice shares one of its heavier terms: the
+        self.longest = 2 * max(len(terms_of(s)) for notices in NOTICES.values() for s in notices)
+        # The notices that hold a term, each with the term's part in its vector.
+        self.shares: dict[str, list[tuple[int, float]]] = {}
+        for k, (_, vector) in enumerate(self.vectors):
+            for term, weight in vector.items():
+                self.shares.setdefault(term, []).append((k, weight))
+        # A passage that is near enough to a notice shares one of its heavier terms: the
         # lighter ones together are shorter than the least cosine.
         self.telling: set[str] = set()
         for _, vector in self.vectors:
@@ -113,19 +147,40 @@ class Templates:
         return {t: w / norm for t, w in raw.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The licence whose notice is nearest to any sentence of ``text``, and their cosine."""
+        """The licence whose notice is nearest to any passage of ``text``, and their cosine.
+
+        A passage is a line or sentence, or several in a row, since notices are wrapped. One of
+        several has at most twice as many terms as the longest notice.
+        """
         name, top = None, 0.0
         if self.telling.isdisjoint(terms_of(text)):
             return name, top
-        for sentence in SENTENCE.split(text):
-            terms = terms_of(sentence)
-            if self.telling.isdisjoint(terms):
-                continue
-            found = self.vector(terms)
-            for licence, notice in self.vectors:
-                cosine = sum(w * found.get(t, 0.0) for t, w in notice.items())
-                if cosine >= self.least and cosine > top + 1e-9:
-                    name, top = licence, cosine
+        pieces = [terms for piece in SENTENCE.split(COMMENT.sub("", text)) if (terms := terms_of(piece))]
+        # A passage that begins or ends with a piece foreign to all notices is further from them than without it.
+        akin = [not self.shares.keys().isdisjoint(terms) for terms in pieces]
+        known: dict[str, float] = {}
+        for first in (i for i, near in enumerate(akin) if near):
+            counts, square, size, told = Counter(), 0.0, 0, False
+            dots = [0.0] * len(self.vectors)
+            for at in range(first, len(pieces)):
+                size += len(pieces[at])
+                if at > first and size > self.longest:
+                    break
+                for term in pieces[at]:
+                    if (weight := known.get(term)) is None:
+                        weight = known[term] = float(self.weights[slot(term)])
+                    square += (2 * counts[term] + 1) * weight * weight
+                    counts[term] += 1
+                    for k, share in self.shares.get(term, ()):
+                        dots[k] += weight * share
+                    told = told or term in self.telling
+                if not (told and akin[at]):
+                    continue
+                norm = math.sqrt(square)
+                for (licence, _), dot in zip(self.vectors, dots):
+                    cosine = dot / norm
+                    if cosine >= self.least and cosine > top + 1e-9:
+                        name, top = licence, cosine
         return name, top
 
 

@@ -54,3 +54,32 @@ def test_cosines_equal_those_of_all_sentences(spark):
         scores = [cosine(s, n, weights) for s in SENTENCE.split(text or "") for notices in NOTICES.values() for n in notices]
         best = max(scores, default=0.0)
         assert math.isclose(got[i].cosine, best, abs_tol=1e-5) if best >= 0.75 else got[i].licence is None
+
+
+GNU = """{0} This program is free software: you can redistribute it and/or modify
+{0} it under the terms of the GNU {1}General Public License as published by
+{0} the Free Software Foundation, either version {2} of the License, or
+{0} (at your option) any later version."""
+BSD = """/*
+ * Copyright (c) 2020, The Lantern Authors
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice.
+ */"""
+MIT = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights"""
+
+
+def test_wrapped_notices_go_to_the_nearest_licence(spark):
+    cases = [
+        (BSD, "BSD-3-Clause"), (MIT, "MIT"), (GNU.format(" *", "", 3), "GPL-3.0"), (GNU.format("dnl", "", 2), "GPL-2.0"),
+        (GNU.format("#", "Affero ", 3), "AGPL-3.0"), (GNU.format("//", "Lesser ", 3), "LGPL-3.0"),
+        (GNU.format("REM", "Lesser ", 2.1).replace("program", "library"), "LGPL-2.1"), (NOTICES["CC-BY-SA-4.0"][1].replace(" a ", "\na "), "CC-BY-SA-4.0"),
+    ]
+    rows = [(f"{text}\n\n{prose(i, 80)}", f"{i}.c") for i, (text, _) in enumerate(cases)]
+    docs = files(spark, rows + [(prose(100 + i, 80), f"p{i}") for i in range(40)])
+    got = {r.doc_id: r.licence for r in own_licences(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == [licence for _, licence in cases]
+    assert not any(got[i] for i in range(len(cases), len(got)))
