@@ -262,27 +262,51 @@ def merge_threshold_sets(sets: DataFrame) -> DataFrame:
     )
 
 
+def counts_between_limits(raw: DataFrame, speeds: list[float], altitudes: list[float]) -> DataFrame:
+    """Each snapshot's counts, and its cleaned rows counted by the highest limits they exceed.
+
+    ``steps`` holds ``speed``, ``altitude`` (null if no limit is exceeded) and ``n``, one entry
+    for each pair of limits that occurs, however many rows the snapshot has.
+    """
+    keep, speed = cleaned_predicate(), velocity_kmh("velocity")
+
+    def highest(limits: list[float], value: Column) -> Column:
+        known = F.array(*map(F.lit, limits)).cast("array<double>")
+        return F.when(keep, F.array_max(F.filter(known, lambda limit: value > limit)))
+
+    return (
+        raw.groupBy(
+            "snapshot_id", highest(speeds, speed).alias("speed"),
+            highest(altitudes, F.col("baro_altitude")).alias("altitude"),
+        )
+        .agg(F.count_if(keep).alias("n"), F.count_if(keep & (speed < 0)).alias("negative"))
+        .groupBy("snapshot_id")
+        .agg(
+            F.sum("n").alias("row_count"), F.sum("negative").alias("negative_speed_rows"),
+            F.collect_list(F.struct("speed", "altitude", "n")).alias("steps"),
+        )
+    )
+
+
 def report_by_threshold_set(raw: DataFrame, sets: DataFrame) -> DataFrame:
     """Grade every snapshot under every valid set of ``sets`` (as ``merge_threshold_sets`` gives them).
 
-    One aggregate over the raw rows keeps, for each snapshot, its counts and those speeds and
-    altitudes that exceed the lowest limit of any set. The sets are then compared with these
-    summaries, never with raw rows. The result itself has a row for each set and snapshot.
+    The raw rows are counted once, by snapshot and by the limits they exceed. The sets are then
+    compared with these counts, never with raw rows. The result itself has a row for each set
+    and snapshot.
     """
     sets = sets.where("valid").select("set_name", "max_velocity_kmh", "max_baro_altitude", "min_rows")
-    lowest = sets.agg(F.min("max_velocity_kmh").alias("speed"), F.min("max_baro_altitude").alias("altitude")).first()
-    keep, speed, altitude = cleaned_predicate(), velocity_kmh("velocity"), F.col("baro_altitude")
-    summaries = raw.groupBy("snapshot_id").agg(
-        F.count_if(keep).alias("row_count"),
-        F.count_if(keep & (speed < 0)).alias("negative_speed_rows"),
-        F.collect_list(F.when(keep & (speed > F.lit(lowest["speed"])), speed)).alias("speeds"),
-        F.collect_list(F.when(keep & (altitude > F.lit(lowest["altitude"])), altitude)).alias("altitudes"),
+    limits = sets.agg(
+        F.collect_set("max_velocity_kmh").alias("speeds"), F.collect_set("max_baro_altitude").alias("altitudes")
+    ).first()
+    summaries = counts_between_limits(raw, sorted(limits["speeds"]), sorted(limits["altitudes"]))
+    above = lambda value, limit: F.aggregate(
+        "steps", F.lit(0).cast("long"), lambda n, s: n + F.when(s[value] >= F.col(limit), s["n"]).otherwise(0)
     )
-    above = lambda values, limit: F.size(F.filter(values, lambda v: v > F.col(limit))).cast("long")
     graded = summaries.crossJoin(sets).select(
         "set_name", "snapshot_id", "row_count", "negative_speed_rows",
-        above("speeds", "max_velocity_kmh").alias("overspeed_rows"),
-        above("altitudes", "max_baro_altitude").alias("over_altitude_rows"), "min_rows",
+        above("speed", "max_velocity_kmh").alias("overspeed_rows"),
+        above("altitude", "max_baro_altitude").alias("over_altitude_rows"), "min_rows",
     )
     status = status_expr(
         F.col("row_count"), F.col("negative_speed_rows"), F.col("overspeed_rows"),

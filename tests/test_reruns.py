@@ -52,6 +52,12 @@ def test_hundreds_of_threshold_sets(spark):
         assert r.status == "WARN" and got[f"s{i}", "20260202_000000"].status == "FAIL"
 
 
+def test_low_limits_keep_counts_not_rows(spark):
+    raw = states(spark, [(SID, i, "A", 100.0 + i, 10.0 + i) for i in range(200)])
+    got = quality.counts_between_limits(raw, [0.0, 720.0], [5.0]).first()
+    assert got.row_count == 200 and sorted((s.speed, s.altitude, s.n) for s in got.steps) == [(0.0, 5.0, 101), (720.0, 5.0, 99)]
+
+
 def test_snapshot_that_fails_now_loses_its_old_rows(spark, scratch):
     paths = f"{scratch}/processed", f"{scratch}/reports"
     good = [(SID, 0, "A", 1.0, 1.0), (SID, 1, "B", 1.0, 1.0), ("20260202_000000", 0, "A", 1.0, 1.0)]
