@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from airstate.llm.common import stored, texts_of
 from airstate.session import read_table
 
-# Most frequent words, whose counts every task holds, and those of them with a group of their own.
+# At most so many frequent words, whose counts every task holds, and those with a group of their own.
 LISTED, OWN = 1 << 17, 256
 # Groups of all other words, by their last bytes.
 ENDINGS, ENDING_BYTES = 256, 3
@@ -110,20 +110,36 @@ class Vocabulary(NamedTuple):
         return np.concatenate([np.log10(self.counts + SMOOTHING), np.zeros(ENDINGS)])
 
 
+def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, as far down as ``LISTED`` words allow.
+
+    Steps of a twelfth in frequency are taken or left whole, so that only these words are
+    sent to the driver, whatever the number of tasks.
+    """
+    step = F.floor(F.log2("n") * 8)
+    short = counts.where(~F.startswith("word", F.lit(b" ")))
+    least, listed = None, 0
+    for at, words in sorted(map(tuple, short.groupBy(step).count().collect()), reverse=True):
+        listed += words
+        if listed > LISTED:
+            break
+        least = at
+    found = short.where(step >= least).collect() if least is not None else []
+    return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda r: (-r[1], r[0]))
+
+
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
     """What tasks need to know of the stored ``counts``; its size has a bound at any input."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    short = counts.where(~F.startswith("word", F.lit(b" ")))
-    listed = short.orderBy(F.desc("n"), "word").limit(LISTED).collect()
+    listed = _frequent(counts)
     own = listed[:OWN]
     ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
     masses = np.full(len(own) + ENDINGS, SMOOTHING)
-    masses[: len(own)] += [r["n"] for r in own]
-    others = counts.where(~F.col("word").isin([bytes(r["word"]) for r in own]))
+    masses[: len(own)] += [n for _, n in own]
+    others = counts.where(~F.col("word").isin([word for word, _ in own]))
     for group, mass in others.groupBy(ending).agg(F.sum(F.col("n") + SMOOTHING)).collect():
         masses[len(own) + group] += mass
-    words = [bytes(r["word"]) for r in listed]
-    return Vocabulary(words, np.array([r["n"] for r in listed], np.float64), masses, tokens, distinct)
+    return Vocabulary([w for w, _ in listed], np.array([n for _, n in listed], np.float64), masses, tokens, distinct)
 
 
 class Model:

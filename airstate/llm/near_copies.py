@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -81,23 +83,25 @@ def _grid_masks() -> list[int]:
 def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``a < b`` of distinct fingerprints that differ in at most ``max_bits`` bits.
 
-    Fingerprints meet in grid cells of equal segment counts. Within a cell, only pairs
-    whose Manhattan distance allows a link are compared bit by bit. Up to three differing
-    bits leave three of the six groups equal, so no link is missed.
+    Fingerprints meet in grid cells of equal segment counts. Up to three differing bits leave
+    three of the six groups untouched, so a cell is also split by the very bits behind its
+    counts, and no link is missed. Within a cell, only pairs whose Manhattan distance allows
+    a link are compared bit by bit.
     """
     if not 0 <= max_bits <= len(GROUP_BITS) - 3:
         raise ValueError("max_bits must lie between 0 and 3")
     counts = segment_counts(F.col("fingerprint"))
     cells = F.array(
-        *(F.struct(F.lit(i).alias("grid"), counts.bitwiseAND(F.lit(m).cast("long")).alias("cell"))
-          for i, m in enumerate(_grid_masks()))
+        *(F.struct(F.lit(i).alias("grid"), *(
+            x.bitwiseAND(F.lit(m).cast("long")).alias(name) for x, name in ((counts, "cell"), (F.col("fingerprint"), "bits"))
+        )) for i, m in enumerate(_grid_masks()))
     )
     placed = prints.select("fingerprint", F.inline(cells))
     a, b = placed.alias("a"), placed.alias("b")
     x, y = F.col("a.fingerprint"), F.col("b.fingerprint")
     near = F.bit_count(segment_counts(x).bitwiseXOR(segment_counts(y))) <= max_bits
     exact = F.bit_count(x.bitwiseXOR(y)) <= max_bits
-    same_cell = (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
+    same_cell = reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("grid", "cell", "bits")))
     return a.join(b, same_cell & (x < y) & near & exact).select(x.alias("a"), y.alias("b")).distinct()
 
 

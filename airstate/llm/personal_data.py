@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.llm.common import stored, text_key, texts_of
-from airstate.llm.spans import find_spans, joined, masked
+from airstate.llm.spans import blanked, bound, cut, find_spans, joined, masked, wide
 from airstate.session import read_table
 
 # Possessive forms of the plain patterns: the same matches, found without backtracking.
@@ -56,31 +58,21 @@ def _valid(kind: int, value: Column) -> Column:
 
 def _entities(text: str) -> Column:
     """The protected entities of one text by kind and start, with digest and surroundings."""
-    column = F.col(text)
 
-    def of(kind: int, pattern: str) -> Column:
+    def of(kind: int, pattern: str, whole: Column) -> Column:
+        start = lambda s: F.greatest(s["start"] - REACH, F.lit(0))
         return F.transform(
             F.filter(find_spans(text, pattern), lambda s: _valid(kind, s["value"])),
             lambda s: F.struct(
                 F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                F.sha2(F.lower(s["value"]), 256).alias("entity"),
-                F.greatest(s["start"] - REACH, F.lit(0)).alias("from"),
-                F.substring(
-                    column, F.greatest(s["start"] - REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH))
-                ).alias("before"),
-                F.substring(column, s["end"] + 1, F.lit(REACH)).alias("after"),
+                F.sha2(F.lower(s["value"]), 256).alias("entity"), start(s).alias("from"),
+                cut(whole, start(s), s["start"] - start(s)).alias("before"),
+                cut(whole, s["end"], F.lit(REACH)).alias("after"),
             ),
         )
 
-    return F.sort_array(F.concat(*(of(k, p) for k, p in enumerate((EMAIL, IP, CARD, PHONE)))))
-
-
-def _without(text: Column, found: Column) -> Column:
-    """``text`` with blanks in place of its entities, so that all other places stay the same."""
-    size = lambda s: s["end"] - s["start"]
-    return F.aggregate(
-        found, text, lambda t, s: F.overlay(t, F.repeat(F.lit(" "), size(s)), s["start"] + 1, size(s))
-    )
+    patterns = list(enumerate((EMAIL, IP, CARD, PHONE)))
+    return bound(wide(F.col(text)), lambda whole: F.sort_array(F.concat(*(of(k, p, whole) for k, p in patterns))))
 
 
 def _terms_beside(entities: DataFrame) -> DataFrame:
@@ -95,14 +87,19 @@ def _terms_beside(entities: DataFrame) -> DataFrame:
     )
 
 
-def _terms_sharing(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """One row for each word of a document and each of its entities that other documents have too.
+def _terms_sharing(rows: DataFrame, entities: DataFrame, term_docs: DataFrame, n: int) -> DataFrame:
+    """One row for each word of a document that may reveal one of its entities.
 
     The columns are those of ``_terms_beside``; the context is that of the word, given by
-    the words next to it. A word that a document repeats has one context there.
+    the words next to it. A word that a document repeats has one context there. Only entities
+    that other documents have too count, and of the words only those in two documents or more
+    and in few enough: a term that carries the share s of what an entity in E of n documents
+    tells is in n^(1-s) E^s documents at most.
     """
-    shared = entities.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1")
-    entities = entities.join(shared, "entity", "left_semi")
+    shared = entities.groupBy("entity").agg(F.count("*").alias("in_entity")).where("in_entity > 1")
+    entities = entities.join(shared, "entity")
+    most = F.lit(float(n) ** (1 - GENERALISE_AT)) * F.pow("in_entity", F.lit(GENERALISE_AT)) * (1 + 1e-9)
+    limits = entities.groupBy("row").agg(F.max(most).alias("most"))
     words = F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0))
     next_to = F.transform(
         "words",
@@ -111,27 +108,25 @@ def _terms_sharing(rows: DataFrame, entities: DataFrame) -> DataFrame:
         ),
     )
     terms = (
-        rows.join(entities, "row", "left_semi").select("row", words.alias("words"))
-        .select("row", F.inline(next_to))
-        .groupBy("row", "term").agg(F.min("context").alias("context"))
+        rows.join(limits, "row").select("row", "most", words.alias("words"))
+        .select("row", "most", F.inline(next_to))
+        .groupBy("row", "term").agg(F.min("context").alias("context"), F.first("most").alias("most"))
+        .join(term_docs.where("in_term > 1"), "term").where("in_term <= most").drop("most")
     )
-    return entities.join(terms, "row").select("row", "entity", "term", "context")
+    return entities.join(terms, "row").where(F.col("in_term") <= most).select("row", "entity", "term", "context")
 
 
-def disclosure(docs: DataFrame, entities: DataFrame, met: DataFrame) -> DataFrame:
+def disclosure(entities: DataFrame, met: DataFrame, term_docs: DataFrame, n: int) -> DataFrame:
     """How much of each entity's information a term carries: ``entity``, ``term``, ``share``.
 
     The share is the pointwise mutual information of term and entity, over the
-    information content of the entity, both from document counts over the whole corpus.
+    information content of the entity, both from counts over all ``n`` documents.
     A common word scores near 0; a word that only ever shares documents with one entity
     scores 1. Pairs that meet in a single context are left out, since copies of one passage
     say nothing about how term and entity go together. So are pairs that never stand side
     by side and share so few documents that some word would do so by chance.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    term_docs = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("in_term"))
     entity_docs = entities.groupBy("entity").agg(F.count("*").alias("in_entity"))
-    n = F.lit(float(docs.count()))
     information = F.log(n / F.col("in_entity"))
     contexts = F.col("contexts")
     together = (
@@ -142,7 +137,7 @@ def disclosure(docs: DataFrame, entities: DataFrame, met: DataFrame) -> DataFram
         .agg(
             F.max("in_both").alias("in_both"),
             F.max(
-                (contexts >= MIN_CONTEXTS) & (F.col("beside") | (contexts * information >= F.log(n)))
+                (contexts >= MIN_CONTEXTS) & (F.col("beside") | (contexts * information >= math.log(max(n, 1))))
             ).alias("known"),
         )
     )
@@ -154,34 +149,19 @@ def disclosure(docs: DataFrame, entities: DataFrame, met: DataFrame) -> DataFram
 
 
 def _places(text: str, terms: str) -> Column:
-    """``start``, ``end`` and ``kind`` of every word of ``text`` that the map ``terms`` gives a kind."""
-    words = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
-    pairs = F.arrays_zip(F.slice(F.split(text, TERM, -1), 1, F.size(words)).alias("gap"), words.alias("word"))
-    start = lambda a, x: a["at"] + F.char_length(x["gap"])
-    end = lambda a, x: start(a, x) + F.char_length(x["word"])
-    kind = lambda x: F.col(terms)[F.lower(x["word"])]
-    return F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("places")),
-        lambda a, x: F.struct(
-            end(a, x).alias("at"),
-            F.when(
-                kind(x).isNotNull(),
-                F.concat(
-                    a["places"],
-                    F.array(F.struct(kind(x).alias("kind"), start(a, x).alias("start"), end(a, x).alias("end"))),
-                ),
-            ).otherwise(a["places"]).alias("places"),
-        ),
-        lambda a: a["places"],
+    """``kind``, ``start`` and ``end`` of every word of ``text`` that the map ``terms`` gives a kind, sorted."""
+    placed = F.transform(
+        find_spans(text, TERM),
+        lambda s: F.struct(F.col(terms)[F.lower(s["value"])].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
+    return F.sort_array(F.filter(placed, lambda s: s["kind"].isNotNull()))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document with its personal data and the terms that reveal it.
 
-    Returns ``doc_id``, ``text_key``, ``entities`` (by kind, then start) and ``terms`` (by
-    start), arrays of ``kind``, ``start`` and ``end``. Kinds index ``KINDS``. Entities are
+    Returns ``doc_id``, ``text_key``, ``entities`` and ``terms``, arrays of ``kind``,
+    ``start`` and ``end`` sorted by kind, then start. Kinds index ``KINDS``. Entities are
     mail and network addresses, payment cards and phone numbers. A term is ``remove`` or
     ``generalise`` if the corpus shows that it carries most of what identifies an entity
     of its document, wherever in the document it stands; all its places are given. Null and
@@ -193,17 +173,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id", "text", text_key().alias("text_key"),
         _entities("text").alias("found"),
     )
-    rest = F.when(F.size("found") > 0, _without(F.col("text"), F.col("found")))
+    by_start = F.sort_array(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    rest = F.when(F.size("found") > 0, blanked(F.col("text"), by_start))
     rows = stored(rows.withColumn("rest", rest).drop("text"), "personal-data")
     mentions = rows.select("row", F.inline("found"))
     entities = mentions.select("row", "entity").distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    term_docs = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("in_term"))
+    term_docs, n = stored(term_docs, "personal-data"), rows.count()
     met = stored(
         _terms_beside(mentions).withColumn("beside", F.lit(True))
-        .union(_terms_sharing(rows, entities).withColumn("beside", F.lit(False))),
+        .union(_terms_sharing(rows, entities, term_docs, n).withColumn("beside", F.lit(False))),
         "personal-data",
     )
     share = F.col("share")
-    telling = disclosure(texts, entities, met).where(share >= GENERALISE_AT)
+    telling = disclosure(entities, met, term_docs, n).where(share >= GENERALISE_AT)
     terms = (
         met.join(telling, ["entity", "term"])
         .groupBy("row", "term")

@@ -24,6 +24,8 @@ REMEMBERED = 300_000
 # Characters of texts that are encoded together, and bytes that one search covers.
 CHUNK_CHARS = 2_000_000
 SEARCH_BYTES = 400_000
+# Longer stretches without a blank are cut further before they are searched.
+LONG_UNIT = 64
 
 
 class Vocabulary(NamedTuple):
@@ -180,7 +182,29 @@ class PieceCodec:
                 blanks = b" "
             else:
                 blanks += b" "
-        return [*units, blanks[1:]] if len(blanks) > 1 else units
+        if len(blanks) > 1:
+            units.append(blanks[1:])
+        return [part for u in units for part in (self._split(u) if len(u) > LONG_UNIT else (u,))]
+
+    def _split(self, unit: bytes) -> list[bytes]:
+        """Cut ``unit`` wherever no piece that it holds spans the place, which loses no way to encode it.
+
+        The trie is walked from all places at once, as far as the longest piece.
+        """
+        codes = np.frombuffer(unit, np.uint8).astype(np.int64)
+        ends = np.arange(1, len(codes) + 1)
+        reach, at, states = ends.copy(), ends - 1, np.zeros(len(codes), np.int64)
+        for depth in range(len(codes)):
+            found, states = self.trie.step(states, codes[at + depth])
+            at = at[found]
+            whole, _ = self.trie.values(states)
+            reach[at[whole]] = at[whole] + depth + 1
+            inside = at + depth + 1 < len(codes)
+            at, states = at[inside], states[inside]
+            if not len(at):
+                break
+        cuts = ends[np.maximum.accumulate(reach) == ends].tolist()
+        return [unit[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def _learn(self, units: set[bytes]) -> None:
         """Encode unknown units, those of like length together, a bounded number of bytes at once."""

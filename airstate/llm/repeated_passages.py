@@ -8,8 +8,9 @@ anchors wherever they stand, so only paths with one anchor can share an edge.
 
 Where all paths of an anchor are equal, the graph does not branch there, and the path is
 repeated as a whole. Only where they differ, the first document of each path lists its
-single edges. Paths keep their coordinates (document and word), so a repeated span is
-always one that really stands in both documents, never one pieced together from the graph.
+single edges. Paths keep their coordinates (document and word) and a digest of the very
+words there, made by another function than the edges. A span counts as repeated only if these
+digests agree as well, so edges whose hashes meet by chance cut nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from airstate.session import read_table
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
-PATH = "doc bigint, text_key bigint, anchor bigint, path bigint, start int, edges int"
-EDGE = "doc bigint, text_key bigint, anchor bigint, edge bigint, start int"
+PATH = "doc bigint, text_key bigint, anchor bigint, path bigint, words bigint, start int, edges int"
+EDGE = "doc bigint, text_key bigint, anchor bigint, edge bigint, words bigint, start int"
 # Documents without an id count as later than all others.
 LAST = 2**63 - 1
 # A passage is hot if it holds more than one in this many rows.
@@ -56,8 +57,14 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def _graph(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """For each window of ``text``: its hash, its anchor's hash and its anchor's place."""
+def _digests(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A digest of the very words from each start up to its end."""
+    spans = (b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh64_intdigest, spans), np.uint64, len(starts)).view(np.int64)
+
+
+def _graph(text: str, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray] | None:
+    """The words of ``text`` and, for each window, its hash, its anchor's hash and its anchor's place."""
     words = text.encode("utf-8", "surrogatepass").split()
     if len(words) < window:
         return None
@@ -71,7 +78,7 @@ def _graph(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             for at in range(0, len(words) - window + 1, 65536)
         ]
     )
-    return run_hashes(hashes, window), runs[places], places
+    return words, run_hashes(hashes, window), runs[places], places
 
 
 def _frame(parts: list[tuple], schema: str) -> pd.DataFrame:
@@ -89,13 +96,13 @@ def paths(docs: DataFrame, window: int) -> DataFrame:
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
                 if (graph := _graph(text, window)) is None:
                     continue
-                edges, anchors, places = graph
+                words, edges, anchors, places = graph
                 first = np.flatnonzero(np.diff(places, prepend=-1))
                 last = np.append(first[1:], len(places)) - 1
                 path = _chain(_chain(edges[first], edges[last]), (last - first).astype(np.uint64))
                 n = len(first)
                 parts.append((np.full(n, doc), np.full(n, key), anchors[first].view(np.int64), path.view(np.int64),
-                              first.astype(np.int32), (last - first + 1).astype(np.int32)))
+                              _digests(words, first, last + window), first.astype(np.int32), (last - first + 1).astype(np.int32)))
             yield _frame(parts, PATH)
 
     return docs.mapInPandas(compact, PATH)
@@ -108,10 +115,10 @@ def single_edges(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             parts = []
             for doc, key, text, places in zip(batch["doc"], batch["text_key"], batch["text"], batch["places"]):
-                edges, anchors, _ = _graph(text, window)
+                words, edges, anchors, _ = _graph(text, window)
                 at = np.concatenate([np.arange(p["start"], p["start"] + p["edges"]) for p in places])
                 parts.append((np.full(len(at), doc), np.full(len(at), key), anchors[at].view(np.int64),
-                              edges[at].view(np.int64), at.astype(np.int32)))
+                              edges[at].view(np.int64), _digests(words, at, at + window), at.astype(np.int32)))
             yield _frame(parts, EDGE)
 
     return docs.mapInPandas(expand, EDGE)
@@ -128,22 +135,23 @@ def _spans(start: str | Column, edges: str | Column) -> Column:
 
 
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``first``, the smallest ``doc`` among the stored ``rows`` with the same anchor and ``key``.
+    """Add ``first``, the smallest ``doc`` among the stored ``rows`` with the same anchor, ``key`` and words.
 
     Only what stands twice or more is looked up. A passage that a large part of all
     documents share would send its rows to one task, so passages with over a thousandth of
     all rows are joined by broadcast. There are fewer than a thousand of these at any size.
     Their rows need no second lookup and are spread over all tasks of the join that follows.
     """
-    keys = ["anchor", key]
+    keys = ["anchor", key, "words"]
     shared = rows.groupBy(keys).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = stored(shared, "passages")
     hot = F.col("n") * HOT_PART > rows.count()
     common = shared.where(hot).select(*keys, F.col("first").alias("common_first"))
-    others = shared.where(~hot).select(F.col("anchor").alias("at"), F.col(key).alias("of"), "first")
+    others = shared.where(~hot).select(*(F.col(k).alias(f"of_{i}") for i, k in enumerate(keys)), "first")
     place = F.when(F.col("common_first").isNull(), F.col(key)).otherwise(F.xxhash64("doc", "start"))
     looked_up = rows.join(F.broadcast(common), keys, "left").withColumn("place", place)
-    found = looked_up.join(others, (F.col("anchor") == F.col("at")) & (F.col("place") == F.col("of")), "left")
+    same = (F.col("anchor") == F.col("of_0")) & (F.col("place") == F.col("of_1")) & (F.col("words") == F.col("of_2"))
+    found = looked_up.join(others, same, "left")
     return found.withColumn("first", F.coalesce("common_first", "first", "doc")).select(*rows.columns, "first")
 
 
@@ -155,7 +163,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     keyed = _keyed(docs).drop("doc_id")
     found = stored(paths(keyed, window), "passages")
-    branching = found.groupBy("anchor").agg(F.min("path").alias("least"), F.max("path").alias("most"))
+    path = F.struct("path", "words")
+    branching = found.groupBy("anchor").agg(F.min(path).alias("least"), F.max(path).alias("most"))
     branching = branching.where("least < most").select("anchor")
     whole = _with_first(found, "path")
     whole = stored(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +84,12 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def counter_for(definition: str, blanks_count: bool) -> TokenCounter:
+    """This process's counter: its tasks share one, since a tokenizer's memory is never given back in full."""
+    return TokenCounter(definition, blanks_count)
+
+
 def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row of ``docs``.
 
@@ -108,7 +115,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, blanks_count: boo
 
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(definition, blanks_count)
+        counter = counter_for(definition, blanks_count)
         for batch in batches:
             yield pd.Series([n for part in _parts(batch) for n in counter.count(part)], dtype="int64")
 

@@ -2,7 +2,7 @@ import re
 
 from llm.corpus_rows import ODD, prose, table
 
-from airstate.llm.personal_data import KINDS, find_personal_data, sanitised
+from airstate.llm.personal_data import KINDS, document_personal_data, find_personal_data, sanitised
 
 # All addresses and numbers here are invented or reserved for examples.
 CARD = "4111 1111 1111 1111"
@@ -81,3 +81,23 @@ def test_odd_rows_pass_through(spark):
     assert clean.columns == docs.columns
     assert sorted(str(r.text) for r in clean.collect()) == ["", "None", "mail [EMAIL]", "mail [EMAIL]"]
     assert find_personal_data(docs.where("false")).count() == 0
+
+
+def test_spans_are_listed_by_kind_then_start(spark, scratch):
+    # "Zorblat" stands by one address only; "Quixent" also stands in a few other texts.
+    texts = [f"{prose(i, 9)} Quixent zed@example.org Zorblat {prose(30 + i, 20)} Quixent Zorblat" for i in range(6)]
+    texts += [f"{prose(60 + i, 20)} Quixent" for i in range(2)] + [prose(200 + i, 60) for i in range(60)]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spans = [r.spans.split(",") for r in document_personal_data(spark, scratch).where("doc_id < 6").collect()]
+    places = [[(KINDS.index(k), int(a), int(b)) for k, a, b in (s.split(":") for s in row)] for row in spans]
+    assert all(p == sorted(p) for p in places) and all({0, 4, 5} <= {k for k, _, _ in p} for p in places)
+
+
+def test_many_entities_in_one_text(spark):
+    """Also entities that overlap: all places are right, and masking leaves the rest as it was."""
+    text = "𝄞 " + " ".join(f"u{i}@example.org word{i} 192.0.2.{i % 256}" for i in range(3000))
+    docs = table(spark, [text, "4111 1111 1111 1111@example.org x"])
+    got = {r.doc_id: r.entities for r in find_personal_data(docs).collect()}
+    assert [(s.kind, s.start, s.end) for s in got[0]] == spans(text)
+    clean = {r.doc_id: r.text for r in sanitised(docs).collect()}
+    assert clean == {0: "𝄞 " + " ".join(f"[EMAIL] word{i} [IP]" for i in range(3000)), 1: "[CARD] x"}

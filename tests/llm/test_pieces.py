@@ -63,3 +63,14 @@ def test_texts_come_back_unchanged(spark):
     assert all(r.restored and r.n_pieces == len(r.pieces) for r in got.values())
     assert {r.doc_id: r.text for r in decoded(rows, default_model()).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert not got[0].pieces and encoded(table(spark, texts).where("false"), default_model()).count() == 0
+
+
+def test_long_texts_without_a_blank():
+    rng = random.Random(5)
+    for seed in range(8):
+        codec = small_codec(seed)
+        worth = lambda i: codec.vocabulary.scores[i] if codec.vocabulary.pieces[i] else codec.byte_score
+        text = "".join(rng.choice("abéxyz") for _ in range(400))
+        ids = codec.encode([text])[0].tolist()
+        assert codec.decode(ids) == text
+        assert math.isclose(sum(map(worth, ids)), best_score(codec, b" " + text.encode()), abs_tol=1e-6)

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 from llm.corpus_rows import ODD, prose, table
+from pyspark.sql import functions as F
 
 from airstate.llm import repeated_passages
 from airstate.llm.repeated_passages import run_hashes, without_repeats
@@ -66,3 +67,10 @@ def test_run_hashes_depend_on_exactly_their_words():
         got = run_hashes(words, length)
         runs = [tuple(words[i : i + length].tolist()) for i in range(len(words) - length + 1)]
         assert len(got) == len(runs) and len(set(got.tolist())) == len(set(runs)) == len(set(zip(got.tolist(), runs)))
+
+
+def test_passages_whose_hashes_meet_by_chance_stay(spark):
+    docs = table(spark, [prose(1, 50), prose(2, 50), prose(1, 50)], ids=[4, 5, 6])
+    rows = repeated_passages.paths(repeated_passages._keyed(docs), 50)
+    rows = rows.withColumn("anchor", F.lit(1)).withColumn("path", F.lit(2))
+    assert {r.doc: r.first for r in repeated_passages._with_first(rows, "path").collect()} == {4: 4, 5: 5, 6: 4}

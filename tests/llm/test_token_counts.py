@@ -1,9 +1,10 @@
 import os
 
 from llm.corpus_rows import ODD, prose, table
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airstate.llm.token_counts import count_tokens, read_cache
+from airstate.llm.token_counts import count_tokens, counter_for, read_cache
 
 
 def definition():
@@ -36,3 +37,14 @@ def test_odd_rows(spark, scratch):
     got = sorted((str(r.doc_id), r.n_tokens) for r in count_tokens(docs, definition(), f"{scratch}/c").collect())
     assert got == [("3", 1), ("None", 0), ("None", 2), ("None", 2)]
     assert count_tokens(docs.where("false"), definition(), f"{scratch}/d").count() == 0
+
+
+def test_tasks_of_one_worker_share_a_tokenizer(spark):
+    text = definition()
+
+    @F.udf("string")
+    def counter(i):
+        return f"{os.getpid()} {id(counter_for(text, False))}"
+
+    used = spark.range(0, 60, 1, 60).select(counter("id").alias("used")).distinct().collect()
+    assert len(used) == len({r.used.split()[0] for r in used}) < 60
