@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.schema import PROCESSED_COLUMNS, PROCESSED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from airstate.session import hadoop_fs
+from airstate.session import hadoop_fs, shared_dir
 
 
 def write_snapshots(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
@@ -50,6 +50,29 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
 
 
+def write_rejects(rejects: DataFrame, payloads: DataFrame, path: str) -> None:
+    """Write rejects by landing day, in place of all earlier ones of the same ``payloads``.
+
+    Rejects of other payloads on these days are read first and written again with the new
+    ones. They are checkpointed, since their own files are replaced.
+    """
+    spark = rejects.sparkSession
+    fs, root = hadoop_fs(spark, path)
+    rows = rejects.withColumn("landed_day", F.date_format("landed_at", "yyyyMMdd"))
+    if fs.exists(root):
+        shared_dir(spark)
+        days = rows.select("landed_day").distinct()
+        held = spark.read.schema(rows.schema).parquet(path).join(days, "landed_day", "left_semi")
+        rows = rows.unionByName(held.join(payloads.select("payload_id"), "payload_id", "left_anti")).checkpoint()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_day").parquet(path)
+
+
+def create_table(spark: SparkSession, path: str) -> None:
+    """Make the table at ``path`` an empty one if there is none yet, so that it can be read."""
+    fs, root = hadoop_fs(spark, path)
+    fs.mkdirs(root)
+
+
 def clear_snapshots(spark: SparkSession, path: str, snapshots: DataFrame) -> None:
     """Empty those partitions of the table at ``path`` that ``snapshots`` names, if it has them.
 

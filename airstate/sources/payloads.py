@@ -43,11 +43,12 @@ def classify(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     ``time_source`` and ``states`` (``array<array<variant>>`` for list-of-lists bodies).
     The raw ``body`` column is dropped once parsed unless ``keep_body``.
     """
-    # The parser stops after one value. Inside brackets it reads on, so a body counts as one
-    # object only if nothing but blanks follows it.
-    several = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    v = F.try_variant_get(several, "$[0]", "variant")
-    alone = F.try_variant_get(several, "$[1]", "variant").isNull()
+    # The parser stops after one value. It therefore reads a list of the body and its length:
+    # the length comes second only if nothing but blanks follows the object.
+    length = F.char_length("body")
+    both = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), length.cast("string"), F.lit("]")))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    alone = F.coalesce(F.try_variant_get(both, "$[1]", "int") == length, F.lit(False))
     is_object = v.isNotNull() & alone & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
     body = ["body"] if keep_body else []
     parsed = payloads.select(

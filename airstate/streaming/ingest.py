@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from airstate.operators import ingest, quality
 from airstate.schema import DEFAULT_ROW_CAP, PAYLOAD_SCHEMA
-from airstate.sinks.tables import read_raw, write_raw, write_snapshots
+from airstate.sinks.tables import create_table, read_raw, write_raw, write_snapshots
 from airstate.sources import payloads as P
 
 LANDINGS_SCHEMA = T.StructType(
@@ -126,6 +126,8 @@ def start_raw_ingest(
     ``available_now`` processes everything that has landed and stops, the mode for a
     scheduled run; otherwise the query keeps running with default micro-batches.
     """
+    for path in filter(None, (raw_path, counters_path)):
+        create_table(spark, path)  # a stream without a good payload then gives an empty table
     fn = RawIngestBatch(raw_path, rejects_path, f"{checkpoint}/landings", counters_path, cap)
     writer = source.writeStream.foreachBatch(fn).option("checkpointLocation", f"{checkpoint}/progress")
     if available_now:
@@ -133,11 +135,11 @@ def start_raw_ingest(
     return writer.start()
 
 
-COUNTER_COLUMNS = [
-    "snapshot_id", "row_count", "null_longitude", "null_latitude", "null_origin_country",
-    "negative_speed_rows", "overspeed_rows", "over_altitude_rows", "status",
-]
+COUNTERS = """snapshot_id string, row_count bigint, null_longitude bigint, null_latitude bigint,
+    null_origin_country bigint, negative_speed_rows bigint, overspeed_rows bigint, over_altitude_rows bigint,
+    status string"""
+COUNTER_COLUMNS = [column.split()[0] for column in COUNTERS.split(",")]
 
 
 def read_counters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COUNTER_COLUMNS)
+    return spark.read.schema(COUNTERS).parquet(path).select(*COUNTER_COLUMNS)

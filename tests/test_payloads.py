@@ -106,3 +106,10 @@ def test_json_round_trip_of_decoded_rows(spark):
     body = json.dumps({"time": 1704067200, "states": states})
     back = ingest.decoded_states(P.classify(frame(spark, [body]))).orderBy("state_pos").select(*cols).collect()
     assert [list(r) for r in back] == states
+
+
+def test_text_after_the_object_spoils_a_body(spark):
+    good = '{"time": 1704067200, "states": [' + SLOT17 + "]}"
+    for after in ("] <html>}", "} {}", ", {}", ", 5] }", "]", "x}"):
+        assert outcomes(spark, [good + after]) == [("not_json", None)], after
+    assert outcomes(spark, [f" \n{good}\t "]) == [("accepted", None)]

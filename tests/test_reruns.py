@@ -112,6 +112,16 @@ def test_rerun_repeats_no_reject_and_empty_extract_can_stop_it(spark, scratch):
         ingest.ingest_payloads(spark, bodies, f"{scratch}/none", f"{scratch}/no", on_empty="raise")
 
 
+def test_runs_over_the_same_day_keep_each_others_rejects(spark, scratch):
+    bodies = landed(spark, "<html>", body(1769947200, "a"), "", "{")
+    for ids in ("payload_id < 2", "payload_id >= 2", "payload_id < 2"):
+        ingest.ingest_payloads(spark, bodies.where(ids), f"{scratch}/raw", f"{scratch}/rejects")
+    kept = spark.read.parquet(f"{scratch}/rejects").select("payload_id").collect()
+    assert len(kept) == 3 and {r.payload_id for r in kept} == {
+        r.payload_id for r in ingest_steps.rejects(P.classify(bodies)).collect()
+    }
+
+
 def test_stream_survives_a_batch_without_countable_payload(spark, scratch):
     spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     batch = traffic.HourlyTrafficBatch(f"{scratch}/counts", f"{scratch}/seen")

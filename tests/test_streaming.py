@@ -86,3 +86,16 @@ def test_latest_positions_never_go_back(spark, staged):
     one = f"{scratch}/pos_one"
     TS.start_latest_positions(spark, S.payload_stream(spark, src + "/*"), one).awaitTermination()
     assert rows(got) == rows(TS.read_latest_positions(spark, one))
+
+
+def test_a_stream_without_a_good_payload_gives_empty_tables(spark, staged):
+    scratch, src, schema, batches = staged
+    # An invented error page in place of every body.
+    bad = [tuple("<html>busy</html>" if f == "body" else r[f] for f in schema.names) for r in batches[0]]
+    drop_batch(spark, src, schema, bad, 0)
+    out = f"{scratch}/out"
+    S.start_raw_ingest(
+        spark, S.payload_stream(spark, src + "/*"), f"{out}/raw", f"{out}/rejects", f"{out}/cp", f"{out}/counters"
+    ).awaitTermination()
+    assert read_raw(spark, f"{out}/raw").count() == 0 and S.read_counters(spark, f"{out}/counters").count() == 0
+    assert spark.read.parquet(f"{out}/rejects").count() == len(bad)
