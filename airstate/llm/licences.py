@@ -33,6 +33,19 @@ def _commons(code: str, name: str) -> tuple[str, ...]:
     )
 
 
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met"
+)
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission",
+)
+
 # The notices by which common licences are stated in file headers and licence files. Close
 # relatives are all listed, since a notice goes to the nearest.
 NOTICES = {
@@ -57,10 +70,30 @@ NOTICES = {
     "AGPL-3.0": _gnu("Affero ", "3", "19 November 2007"),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        BSD,
+        " ".join((BSD, *BSD_CLAUSES)),
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", " ".join((BSD, *BSD_CLAUSES[:2]))),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "CC0-1.0": (
+        "Creative Commons CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+        "to this work",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "EPL-1.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
@@ -79,6 +112,8 @@ COMMENT = re.compile(r"(?im)^[ \t]*(?:dnl|rem|c)[ \t]+")
 # Terms are counted in this many hashed slots, which bounds the weights that tasks share.
 SLOTS = 1 << 18
 LEAST_COSINE = 0.75
+# A notice that goes on where another ends is preferred to it unless it is further off than this.
+NEARLY = 0.05
 
 
 def terms_of(text: str) -> list[str]:
@@ -126,6 +161,9 @@ class Templates:
         self.weights, self.least = weights, least
         self.vectors = [(name, self.vector(terms_of(s))) for name, notices in NOTICES.items() for s in notices]
         self.longest = 2 * max(len(terms_of(s)) for notices in NOTICES.values() for s in notices)
+        # Notices that begin with all of another notice, such as three clauses after two.
+        terms = [terms_of(s) for notices in NOTICES.values() for s in notices]
+        self.longer = [[k for k, b in enumerate(terms) if len(b) > len(a) and b[: len(a)] == a] for a in terms]
         # The notices that hold a term, each with the term's part in its vector.
         self.shares: dict[str, list[tuple[int, float]]] = {}
         for k, (_, vector) in enumerate(self.vectors):
@@ -152,9 +190,9 @@ class Templates:
         A passage is a line or sentence, or several in a row, since notices are wrapped. One of
         several has at most twice as many terms as the longest notice.
         """
-        name, top = None, 0.0
+        tops = [0.0] * len(self.vectors)
         if self.telling.isdisjoint(terms_of(text)):
-            return name, top
+            return None, 0.0
         pieces = [terms for piece in SENTENCE.split(COMMENT.sub("", text)) if (terms := terms_of(piece))]
         # A passage that begins or ends with a piece foreign to all notices is further from them than without it.
         akin = [not self.shares.keys().isdisjoint(terms) for terms in pieces]
@@ -177,11 +215,14 @@ class Templates:
                 if not (told and akin[at]):
                     continue
                 norm = math.sqrt(square)
-                for (licence, _), dot in zip(self.vectors, dots):
-                    cosine = dot / norm
-                    if cosine >= self.least and cosine > top + 1e-9:
-                        name, top = licence, cosine
-        return name, top
+                tops = [max(top, dot / norm) for top, dot in zip(tops, dots)]
+        top = max(tops)
+        if top < self.least:
+            return None, 0.0
+        best = next(k for k, cosine in enumerate(tops) if cosine >= top - 1e-9)
+        while further := [k for k in self.longer[best] if tops[k] >= top - NEARLY]:
+            best = max(further, key=lambda k: tops[k])
+        return self.vectors[best][0], top
 
 
 def own_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:

@@ -9,6 +9,8 @@ from airstate.llm.common import stored
 from airstate.session import read_table, run_dir
 
 MAGIC = "WARC/1.1\r\n"
+# What versions 1.0 and 1.1 begin with; the rest of the version line follows.
+MARK = "WARC/1."
 END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # Shorter payloads are always written in full; a reference would save nothing.
@@ -71,8 +73,8 @@ def _payload(record: Column) -> Column:
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The text after every version line, wherever one stands, with the file it is from."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    """The text after every mark of a version, wherever one stands, with the file it is from."""
+    return spark.read.option("lineSep", MARK).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
     )
 
@@ -95,22 +97,22 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
             "file", "block", F.monotonically_increasing_id().alias("turn"),
             F.octet_length(value).cast("long").alias("size"), F.xxhash64(value).alias("content"),
             needed.alias("needed"), complete.alias("complete"),
-            _field(head, "WARC-Type").alias("record_type"), _field(head, "WARC-Record-ID").alias("record_id"),
+            F.when(value.rlike("^[01]\r\n"), _field(head, "WARC-Type")).alias("record_type"), _field(head, "WARC-Record-ID").alias("record_id"),
             _field(head, "WARC-Refers-To").alias("refers_to"), _field(head, "WARC-Payload-Digest").alias("declared_digest"),
             F.when(complete, F.octet_length(payload).cast("long")).alias("payload_bytes"),
             F.when(complete, F.sha2(payload, 256)).alias("payload_digest"),
         ),
         "archive",
     )
-    blocks = rows.groupBy("file", "block").agg(F.sum(F.col("size") + len(MAGIC)).alias("block_size"))
+    blocks = rows.groupBy("file", "block").agg(F.sum(F.col("size") + len(MARK)).alias("block_size"))
     blocks = blocks.selectExpr(
         "file", "block", "sum(block_size) over (partition by file order by block) - block_size as block_offset"
     )
     placed = rows.join(blocks, ["file", "block"]).selectExpr(
-        "*", f"block_offset + sum(size + {len(MAGIC)}) over (partition by file, block order by turn)"
-        f" - size - {2 * len(MAGIC)} as offset"
+        "*", f"block_offset + sum(size + {len(MARK)}) over (partition by file, block order by turn)"
+        f" - size - {2 * len(MARK)} as offset"
     )
-    after = F.col("offset") + len(MAGIC) + F.col("needed")
+    after = F.col("offset") + len(MARK) + F.col("needed")
     return stored(
         placed.where("offset >= 0").withColumn("successor", F.when(F.col("record_type").isNotNull(), after))
         .drop("turn", "block", "block_offset", "needed"),
@@ -168,7 +170,7 @@ def _record_texts(spark: SparkSession, path: str, found: DataFrame, records: Dat
     )
     texts = texts.join(wanted.select("content", "size").distinct(), ["content", "size"]).dropDuplicates(["content", "size"])
     return wanted.join(texts, ["content", "size"]).groupBy("file", "offset").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MAGIC)
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MARK)
         .alias("text")
     )
 
@@ -178,9 +180,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``,
     ``declared_digest`` and the ``payload_bytes`` and ``payload_digest`` found by reading.
+    Versions 1.0 and 1.1 are read. A file that is not empty and does not begin with a
+    record stops the run, since nothing in it can be trusted.
     """
     found = candidates(spark, path)
     records = stored(found.join(reachable(found), ["file", "offset"]), "archive")
+    files = spark.read.format("binaryFile").load(path).where("length > 0").count()
+    if foreign := files - records.where("offset = 0").count():
+        raise ValueError(f"{foreign} files below {path} don't begin with a WARC 1.0 or 1.1 record")
     split = records.where("not complete")
     texts = _record_texts(spark, path, found, records).select(
         "file", "offset", F.octet_length(_payload(F.col("text"))).cast("long").alias("payload_bytes"),

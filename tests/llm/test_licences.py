@@ -83,3 +83,26 @@ def test_wrapped_notices_go_to_the_nearest_licence(spark):
     got = {r.doc_id: r.licence for r in own_licences(docs).collect()}
     assert [got[i] for i in range(len(cases))] == [licence for _, licence in cases]
     assert not any(got[i] for i in range(len(cases), len(got)))
+
+
+CLAUSES = """ 1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer.
+ 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation
+    and/or other materials provided with the distribution.
+"""
+THIRD = """ 3. Neither the name of Lantern Works nor the names of its contributors may be
+    used to endorse or promote products derived from this software without specific
+    prior written permission.
+"""
+
+
+def test_licences_that_share_their_first_clauses(spark):
+    head = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    cases = [(head + CLAUSES, "BSD-2-Clause"), (head + CLAUSES + THIRD, "BSD-3-Clause")]
+    cases += [(NOTICES[k][-1].replace(", ", ",\n * "), k) for k in ("ISC", "Zlib", "Unlicense", "CC0-1.0", "EPL-2.0", "EPL-1.0")]
+    rows = [(f"Copyright 2020 Lantern Works\n\n{text}\n{prose(i, 80)}", f"{i}.c") for i, (text, _) in enumerate(cases)]
+    docs = files(spark, rows + [(prose(100 + i, 80), f"p{i}") for i in range(40)])
+    got = {r.doc_id: r.licence for r in own_licences(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == [licence for _, licence in cases]
+    assert not any(got[i] for i in range(len(cases), len(got)))

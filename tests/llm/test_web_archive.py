@@ -62,5 +62,18 @@ def test_only_chained_records_are_read(spark, scratch):
         at += len(record(body))
 
 
+def test_versions(spark, scratch):
+    bodies = ["one", record("fake") + "WARC/1.0\r\nWARC-Type: response\r\n\r\n", "WARC/1."]
+    text = "".join(record(b).replace("1.1", f"1.{i % 2}", 1) for i, b in enumerate(bodies)).removesuffix("\r\n\r\n")
+    write = lambda t, to: spark.createDataFrame([(t,)], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(to)
+    write(text, f"{scratch}/mixed")
+    rows = sorted(read_archive(spark, f"{scratch}/mixed").collect(), key=lambda r: r.offset)
+    assert [r.payload_bytes for r in rows] == list(map(len, bodies))
+    for i, other in enumerate(("<html>not an archive</html>", text.replace("WARC/1.0", "WARC/0.9", 1))):
+        write(other, f"{scratch}/other{i}")
+        with pytest.raises(ValueError, match="1 files"):
+            read_archive(spark, f"{scratch}/other{i}")
+
+
 def test_empty_table(spark, scratch):
     assert archived_pages(spark, table(spark, []), f"{scratch}/none").count() == 0
