@@ -65,6 +65,24 @@ def with_previous(df: DataFrame, payload: list[str], prev: str = "prev") -> Data
     )
 
 
+def with_latest(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach ``latest_<column>``: the last value of each column among earlier states of the track.
+
+    Columns hold null, or a struct that begins with the ``snapshot_id`` and ``state_pos`` of
+    their state; structs so sort along the track. Nulls are passed over. ``df`` holds one row per state.
+    """
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_snapshot = [F.max(c).over(earlier([KEY, "snapshot_id"], "state_pos")).alias(f"_snap_{c}") for c in columns]
+    in_day = [F.max(c).over(earlier([KEY, _DAY], "snapshot_id")).alias(f"_day_{c}") for c in columns]
+    in_track = [F.max(c).over(earlier([KEY], _DAY)).alias(f"_track_{c}") for c in columns]
+    snaps = df.groupBy(KEY, "snapshot_id").agg(*(F.max(c).alias(c) for c in columns))
+    snaps = snaps.withColumn(_DAY, F.substring("snapshot_id", 1, 8))
+    days = snaps.groupBy(KEY, _DAY).agg(*(F.max(c).alias(c) for c in columns)).select(KEY, _DAY, *in_track)
+    before = snaps.select(KEY, _DAY, "snapshot_id", *in_day).join(days, [KEY, _DAY]).drop(_DAY)
+    levels = lambda c: F.coalesce(f"_snap_{c}", f"_day_{c}", f"_track_{c}").alias(f"latest_{c}")
+    return df.select("*", *in_snapshot).join(before, [KEY, "snapshot_id"]).select(*df.columns, *map(levels, columns))
+
+
 def _distance_to_prev(prev: str = "prev") -> Column:
     return haversine_km(
         F.col(f"{prev}.latitude"), F.col(f"{prev}.longitude"), F.col("latitude"), F.col("longitude")
@@ -187,21 +205,22 @@ def callsign_changes(raw: DataFrame, gap: int = 3600) -> DataFrame:
     """States whose callsign differs from the last one their aircraft sent in the same segment.
 
     Callsigns lose surrounding blanks. States without one hold a segment together but are
-    otherwise passed over.
+    otherwise passed over. Each state looks back at two places only: the last callsign and the
+    last break of its track.
     """
-    named = raw.withColumn("callsign", F.trim("callsign")).where("callsign <> ''")
-    linked = with_previous(distinct_states(named, ["callsign"]), ["callsign"])
-    changes = linked.where("prev.callsign <> callsign").select(
-        KEY, "snapshot_id", "state_pos", "callsign",
-        F.col("prev.snapshot_id").alias("prev_snapshot_id"), F.col("prev.callsign").alias("prev_callsign"),
+    states = distinct_states(raw.withColumn("callsign", F.nullif(F.trim("callsign"), F.lit(""))), ["callsign"])
+    place = F.struct("snapshot_id", "state_pos")
+    apart = snapshot_epoch("snapshot_id") - snapshot_epoch(F.col("prev.snapshot_id")) > gap
+    marked = with_previous(states, []).select(
+        KEY, "snapshot_id", "state_pos", "callsign", F.when(apart, place).alias("broken"),
+        F.when(F.col("callsign").isNotNull(), F.struct("snapshot_id", "state_pos", "callsign")).alias("named"),
     )
-    segments = track_segments(raw, gap).select(F.col(KEY).alias("track"), "first_snapshot_id", "last_snapshot_id")
-    unbroken = (
-        (F.col(KEY) == F.col("track"))
-        & (F.col("prev_snapshot_id") >= F.col("first_snapshot_id"))
-        & (F.col("snapshot_id") <= F.col("last_snapshot_id"))
+    earlier = F.struct(F.col("latest_named.snapshot_id"), F.col("latest_named.state_pos"))
+    unbroken = F.col("broken").isNull() & (F.col("latest_broken").isNull() | (F.col("latest_broken") <= earlier))
+    return with_latest(marked, ["broken", "named"]).where(unbroken & (F.col("latest_named.callsign") != F.col("callsign"))).select(
+        KEY, "snapshot_id", "state_pos", "callsign",
+        F.col("latest_named.snapshot_id").alias("prev_snapshot_id"), F.col("latest_named.callsign").alias("prev_callsign"),
     )
-    return changes.join(segments, unbroken, "left_semi")
 
 
 def latest_positions(raw: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.session import run_dir, shared_dir
 from airstate.sinks.tables import read_raw
 from airstate.streaming import ingest as S
+from airstate.streaming import sessions
 from airstate.streaming import traffic as TS
 
 PAYLOAD_FILE = "landed_payloads.parquet"
@@ -53,3 +54,11 @@ def streaming_latest_positions(spark: SparkSession, data_dir: str, out: str | No
     out = out or run_dir(spark, "streaming_latest_positions")
     TS.start_latest_positions(spark, _source(spark, data_dir), out).awaitTermination()
     return TS.read_latest_positions(spark, out)
+
+
+def streaming_flight_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each period in which an aircraft was in sight, reported once when no late payload can change it."""
+    shared_dir(spark)
+    out = out or run_dir(spark, "streaming_flight_sessions")
+    sessions.start_sessions(_source(spark, data_dir), f"{out}/sessions", f"{out}/checkpoint").awaitTermination()
+    return sessions.read_sessions(spark, f"{out}/sessions")

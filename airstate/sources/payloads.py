@@ -18,6 +18,8 @@ generation; the states of one body are exploded inside the task that parsed it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,12 @@ def _typed_slot(slot: Column, dtype) -> Column:
     raise ValueError(f"no slot decoder for {name}")
 
 
+def slot(name: str) -> Callable[[Column], Column]:
+    """A function that gives the typed slot ``name`` of one state."""
+    at, dtype = next((i, kind) for i, (field, kind) in enumerate(STATE_FIELDS) if field == name)
+    return lambda state: _typed_slot(F.get(state, F.lit(at)), dtype).cast(dtype)
+
+
 def explode_states(classified: DataFrame, cap: int | None = None) -> DataFrame:
     """One row per state of each list-of-lists body: payload columns, ``state_pos``, ``state``.
 
