@@ -51,6 +51,27 @@ def top_countries(cleaned: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def country_summary(cleaned: DataFrame) -> DataFrame:
+    """One row per country with what its rankings need: counts, and mean speed and altitude."""
+    return cleaned.groupBy("origin_country").agg(
+        F.count(F.lit(1)).alias("flight_count"),
+        F.count("velocity_kmh").alias("speeds"), rounded_mean("velocity_kmh", 2).alias("avg_velocity"),
+        F.count("baro_altitude").alias("altitudes"), rounded_mean("baro_altitude", 0).alias("avg_altitude"),
+    )
+
+
+def country_rankings(summary: DataFrame) -> dict[str, DataFrame]:
+    """The results of ``top_countries``, ``avg_altitude_by_country`` and ``fastest_countries`` from one summary."""
+    def best(rows: DataFrame, column: str, k: int) -> DataFrame:
+        return rows.orderBy(F.desc(column), F.asc("origin_country")).limit(k)
+
+    return {
+        "top_countries": best(summary.select("origin_country", "flight_count", "avg_velocity"), "flight_count", 20),
+        "avg_altitude": best(summary.where("altitudes > 0").select("origin_country", "avg_altitude"), "avg_altitude", 15),
+        "fastest_countries": best(summary.where("speeds > 30").select("origin_country", "avg_velocity"), "avg_velocity", 10),
+    }
+
+
 def speed_distribution(cleaned: DataFrame) -> DataFrame:
     """Histogram of speeds in 10 km/h bins, each speed going to the nearest bin (45 -> 50)."""
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.operators import analytics, sketches, traffic
 from airstate.plans.rows import cleaned_rows, raw_rows
 from airstate.plans.sqlparts import CLEANED, CLEAN_WHERE, VALID_POSITION, round_half_up, rounded_mean
+from airstate.session import stored
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +120,17 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 ANALYSIS_RESULTS = ("top_countries", "speed_distribution", "avg_altitude", "fastest_countries")
 
 
+RESULTS = ("top_countries", "speed_distribution", "avg_altitude", "fastest_countries")
+
+
 def analysis_results(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The four tabular analysis results, in result order."""
-    return {
-        "top_countries": analytics.top_countries(cleaned, 20),
-        "speed_distribution": analytics.speed_distribution(cleaned),
-        "avg_altitude": analytics.avg_altitude_by_country(cleaned, 15),
-        "fastest_countries": analytics.fastest_countries(cleaned, 10, 30),
-    }
+    """The four tabular analysis results, in result order.
+
+    Three of them rank countries by one stored summary, so the rows are read twice in all.
+    """
+    ranked = analytics.country_rankings(stored(analytics.country_summary(cleaned), "analysis"))
+    distribution = {"speed_distribution": analytics.speed_distribution(cleaned)}
+    return {name: (ranked | distribution)[name] for name in RESULTS}
 
 
 def latest_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +173,8 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The analysis job: five results over the latest cleaned snapshot.
 
     The four tables are saved as CSV datasets with a header under ``out_dir`` and the
-    correlation is logged to three decimals. The snapshot's cleaned rows are cached
-    once and shared by the five aggregates. Returns all results as one long table.
+    correlation is logged to three decimals. The snapshot's cleaned rows are stored
+    once and shared by all aggregates. Returns all results as one long table.
     """
     import logging
 
@@ -180,9 +184,8 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     from airstate.sinks.reports import write_csv
 
     out = out_dir or run_dir(spark, "analysis_report")
-    cleaned = latest_cleaned_rows(spark, data_dir).select(
-        "origin_country", "velocity_kmh", "baro_altitude"
-    ).cache()
+    columns = ["origin_country", "velocity_kmh", "baro_altitude"]
+    cleaned = stored(latest_cleaned_rows(spark, data_dir).select(*columns), "analysis")
     res = analysis_results(cleaned)
     for name, df in res.items():
         write_csv(df, f"{out}/{name}")

@@ -19,7 +19,7 @@ from airstate.operators.cleaning import clean
 from airstate.operators.quality import Thresholds
 from airstate.operators.snapshots import NoSnapshotError, latest_snapshot_id
 from airstate.schema import DEFAULT_ROW_CAP, PROCESSED_COLUMNS
-from airstate.session import run_dir
+from airstate.session import run_dir, stored
 from airstate.sinks import publish
 from airstate.sinks.reports import append_json_report
 from airstate.sinks.tables import clear_snapshots, read_processed, read_raw, write_processed, write_raw
@@ -133,7 +133,7 @@ def publish_processed(spark: SparkSession, data_dir: str, lake: str | None = Non
     """Publish the cleaned rows of every non-FAIL snapshot; returns the processed area read back."""
     root = publish.lake_uri(spark, lake)
     raw = read_state_vectors(spark, data_dir)
-    report = quality.quality_report(raw)
+    report = stored(quality.quality_report(raw), "publish-processed")
     dest = publish.publish_processed(spark, quality.passing_rows(clean(raw), report), root)
     clear_snapshots(spark, dest, report.where("status = 'FAIL'"))
     return publish.read_published_processed(spark, dest)

@@ -7,7 +7,7 @@ replayed batch after a failure or restart changes nothing:
   overwrite) and the result is their sum. A payload counts only when it lands at most
   ``lateness`` after the end of its UTC hour, and only the first landing of a given
   ``time`` counts; first landings already counted by earlier batches are kept in a
-  ``seen`` table, also one partition per batch.
+  ``seen`` table by hour and batch, of which a batch reads only the hours it holds.
 * current positions: each batch's newest valid position per aircraft is merged into the
   current-position table by (time, state_pos, payload_id), a commutative, idempotent
   merge, so a late payload never overwrites newer data.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.functions.columns import cleaned_predicate, velocity_kmh
+from airstate.functions.columns import cleaned_predicate
 from airstate.operators.ingest import decoded_states
 from airstate.session import hadoop_fs
 from airstate.sinks.versions import delete_folder, read_version, write_version
@@ -26,7 +26,7 @@ from airstate.sources import payloads as P
 
 HOUR = 3600
 # Declared, since a batch without a countable payload leaves a folder without files.
-SEEN = "time_epoch bigint, payload_id bigint, batch_id int"
+SEEN = "time_epoch bigint, payload_id bigint, hour bigint, batch_id int"
 COUNTS = "window_start timestamp, origin_country string, states bigint, batch_id int"
 
 
@@ -35,12 +35,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     (
         df.withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -57,23 +57,28 @@ class HourlyTrafficBatch:
         window_start = F.floor(F.col("time_epoch") / HOUR) * HOUR
         on_time = F.unix_micros("landed_at") <= (window_start + HOUR + self.lateness_s) * F.lit(1_000_000)
         cand = c.where((F.col("outcome") == "accepted") & F.col("time_epoch").isNotNull() & on_time)
-        first = cand.groupBy("time_epoch").agg(F.min(F.struct("landed_at", "payload_id")).alias("m")).select(
-            "time_epoch", F.col("m.payload_id").alias("payload_id")
+        # Every body is parsed once, here; all that follows works on these counts. A payload
+        # without a clean state keeps its rows, since it can still be the first of its time.
+        per_payload = (
+            decoded_states(cand)
+            .groupBy(window_start.alias("hour"), "time_epoch", "landed_at", "payload_id", "origin_country")
+            .agg(F.count_if(cleaned_predicate()).alias("states"))
+            .checkpoint()
+        )
+        first = per_payload.groupBy("hour", "time_epoch").agg(F.min(F.struct("landed_at", "payload_id")).alias("m")).select(
+            "hour", "time_epoch", F.col("m.payload_id").alias("payload_id")
         )
         if _exists(spark, self.seen_path):
             seen = spark.read.schema(SEEN).parquet(self.seen_path).where(F.col("batch_id") < F.lit(int(batch_id)))
+            since, until = per_payload.agg(F.min("hour"), F.max("hour")).first()
+            seen = seen.where(F.col("hour").between(F.lit(since), F.lit(until)))
             first = first.join(seen.select("time_epoch"), "time_epoch", "left_anti")
         first = first.checkpoint()
-        _write_batch_partition(first, self.seen_path, batch_id)
-        rows = decoded_states(cand.join(first.select("payload_id"), "payload_id", "left_semi"))
+        _write_batch_partition(first, self.seen_path, batch_id, "hour")
         counts = (
-            rows.where(cleaned_predicate())
-            .withColumn("velocity_kmh", velocity_kmh("velocity"))
-            .groupBy(
-                F.timestamp_seconds(F.floor(F.col("time_epoch") / HOUR) * HOUR).alias("window_start"),
-                "origin_country",
-            )
-            .agg(F.count(F.lit(1)).alias("states"))
+            per_payload.where("states > 0").join(first.select("payload_id"), "payload_id", "left_semi")
+            .groupBy(F.timestamp_seconds("hour").alias("window_start"), "origin_country")
+            .agg(F.sum("states").alias("states"))
         )
         _write_batch_partition(counts, self.counts_path, batch_id)
 
