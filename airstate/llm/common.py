@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.session import run_dir
+from airstate.session import hadoop_fs, run_dir
 
 # ASCII white space, the only characters that separate words.
 BLANK = r"[\x20\x09-\x0D]"
@@ -23,10 +23,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later steps then start from files that outlive any executor, and an expensive scan
     that feeds several branches runs once.
     """
-    spark: SparkSession = df.sparkSession
-    path = run_dir(spark, job)
+    path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Rounds:
+    """The tables of a loop in which each round needs only the one before; older ones are deleted."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.written = spark, run_dir(spark, job), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write this round's table and read it back; the last round's is gone after that."""
+        path = f"{self.folder}/{self.written}"
+        df.write.parquet(path)
+        if self.written:
+            fs, last = hadoop_fs(self.spark, f"{self.folder}/{self.written - 1}")
+            fs.delete(last, True)
+        self.written += 1
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def text_key() -> Column:

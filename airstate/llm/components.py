@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.llm.common import stored
+from airstate.llm.common import Rounds
 
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
@@ -37,10 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     an aggregate and a join whose large keys Spark can split. Each round is written to
     the shared folder.
     """
-    edges = stored(links.where("a <> b").select("a", "b").distinct(), "links")
+    rounds = Rounds(links.sparkSession, "links")
+    edges = rounds.store(links.where("a <> b").select("a", "b").distinct())
     before = None
     while True:
-        edges = stored(_hook_smaller(_hook_larger(edges)), "links")
+        edges = rounds.store(_hook_smaller(_hook_larger(edges)))
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

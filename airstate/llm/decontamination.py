@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstate.llm.common import stored, text_key, texts_of
-from airstate.session import read_table
+from airstate.llm.common import text_key, texts_of
+from airstate.session import read_table, run_dir
 
 # Share of an item's characters that may differ, and the characters of items that one
 # pass over the documents looks for.
@@ -60,6 +60,12 @@ def myers_matches(item: str, text: str, errors: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """True unless the part from ``start`` to ``end`` begins or ends inside a word."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not (inside(start) or inside(end))
+
+
 class Matcher:
     """Looks for a block of benchmark items in one text after another."""
 
@@ -89,7 +95,7 @@ class Matcher:
             item_id, item, errors = self.items[k]
             done = -1
             for begin in sorted(begins):
-                if begin < done:
+                if begin < done or not errors and not whole_words(text, begin, begin + len(item)):
                     continue
                 low = max(0, begin - errors)
                 got = myers_matches(item, text[low : begin + len(item) + errors], errors)
@@ -122,8 +128,9 @@ def find_leaks(
     ``distance``, ``start`` and ``end``. An item matches with at most ``error_rate`` of its
     characters inserted, deleted or replaced; case and white space don't count. Empty and
     null items match nothing. Repeated rows give repeated results, and of several matches
-    of one item that overlap, the first is returned. ``benchmark`` is the query set: its
-    items go to the tasks in blocks of bounded size, and each block is sought in all texts.
+    of one item that overlap, the first is returned. An item too short for an edit matches
+    whole words only. ``benchmark`` is the query set: its items go to the tasks in blocks of
+    bounded size, and each block is sought in all texts and its finds are stored before the next is read.
     """
     schema = T.StructType(
         [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("text_key", T.LongType()),
@@ -131,7 +138,8 @@ def find_leaks(
          T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
     )
     keyed = texts_of(docs).withColumn("text_key", text_key())
-    found = None
+    path = run_dir(docs.sparkSession, "leaks")
+    docs.sparkSession.createDataFrame([], schema).write.parquet(path)
     for block in _blocks(benchmark, block_chars):
 
         def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
@@ -146,11 +154,8 @@ def find_leaks(
                     {"doc_id": "Int64"} if schema[0].dataType.typeName() in ("long", "integer") else {}
                 )
 
-        part = keyed.select("doc_id", "text_key", "text").mapInPandas(search, schema)
-        found = part if found is None else found.unionAll(part)
-    if found is None:
-        found = docs.sparkSession.createDataFrame([], schema)
-    return found
+        keyed.select("doc_id", "text_key", "text").mapInPandas(search, schema).write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
@@ -158,7 +163,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     leaks = find_leaks(docs, benchmark, error_rate).select(
         F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_key")
     )
-    leaks = stored(leaks.distinct(), "leaks")
+    leaks = leaks.distinct()
     same = docs["doc_id"].eqNullSafe(leaks["_leak_id"]) & (
         F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == leaks["_leak_key"]
     )

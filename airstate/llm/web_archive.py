@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstate.llm.common import stored
+from airstate.llm.common import Rounds, stored
 from airstate.session import read_table, run_dir
 
 MAGIC = "WARC/1.1\r\n"
@@ -126,21 +126,20 @@ def reachable(links: DataFrame) -> DataFrame:
     Pointer jumping: each round the records reached so far also reach those at their
     jumps, and all jumps double, so rounds grow with the logarithm of a file's records.
     """
-    here = stored(
+    rounds = Rounds(links.sparkSession, "archive")
+    here = rounds.store(
         links.where("successor is not null").select(
             "file", "offset", F.col("successor").alias("jump"), (F.col("offset") == 0).alias("reached")
-        ),
-        "archive",
+        )
     )
     count = here.where("reached").count()
     while True:
         ahead = here.select("file", F.col("offset").alias("jump"), F.col("jump").alias("next"))
         hit = here.where("reached").select("file", F.col("jump").alias("offset"), F.lit(True).alias("hit")).distinct()
-        here = stored(
+        here = rounds.store(
             here.join(ahead, ["file", "jump"], "left").join(hit, ["file", "offset"], "left").select(
                 "file", "offset", F.col("next").alias("jump"), (F.col("reached") | F.col("hit").isNotNull()).alias("reached")
-            ),
-            "archive",
+            )
         )
         now = here.where("reached").count()
         if now == count:

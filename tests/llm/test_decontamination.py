@@ -59,3 +59,26 @@ def test_empty_tables(spark):
     assert without_leaks(docs, bench).count() == 1
     assert find_leaks(docs.where("false"), spark.createDataFrame([(1, "some text")], bench.schema)).count() == 0
     assert find_leaks(docs, spark.createDataFrame([(1, "some text")], bench.schema)).first().doc_id is None
+
+
+def test_search_equals_the_full_table(spark):
+    """Every item against every text, a few letters only so that near matches abound."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("ab") for _ in range(rng.randrange(1, 6)))
+    items = [" ".join(word() for _ in range(rng.choice((1, 2, 9, 14)))) for _ in range(30)]
+    texts = []
+    for i in range(40):
+        part = list(rng.choice(items))
+        for _ in range(rng.randrange(3)):
+            part[rng.randrange(len(part))] = rng.choice("abc ")
+        texts.append(" ".join([word(), "".join(part), word()]))
+    expected = set()
+    for d, text in enumerate(texts):
+        text = " ".join(text.split())
+        for i, item in enumerate(items):
+            errors = int(len(item) * 0.05)
+            if distance_in(item, text) <= errors if errors else f" {item} " in f" {text} ":
+                expected.add((d, i))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(table(spark, texts), bench).collect()}
+    assert got == expected and len({len(items[i]) >= 20 for _, i in got}) == 2
