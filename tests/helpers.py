@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 
 
-def duck(data_dir: str, sql: str, tables=("state_vectors", "threshold_sets", "landed_payloads")):
+def duck(data_dir: str, sql: str, tables=("state_vectors", "threshold_sets", "landed_payloads", "receivers")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
