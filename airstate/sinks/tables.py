@@ -50,6 +50,17 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write a micro-batch's rows below their own ``batch_id``, so that a replay replaces them."""
+    (
+        df.withColumn("batch_id", F.lit(int(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by, "batch_id")
+        .parquet(path)
+    )
+
+
 def write_rejects(rejects: DataFrame, payloads: DataFrame, path: str) -> None:
     """Write rejects by landing day, in place of all earlier ones of the same ``payloads``.
 

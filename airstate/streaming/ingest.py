@@ -6,34 +6,29 @@ applied with ``foreachBatch`` through idempotent writes:
 
 * raw rows go to the snapshot-partitioned raw table with dynamic partition overwrite;
   a snapshot is replaced only when the batch holds a later landing of it than the one
-  already applied, which is tracked in a small ``landings`` table (one row per snapshot,
-  also partitioned by snapshot_id);
+  already applied, which is tracked in a small ``landings`` table, of which a batch reads
+  only the days it touches;
 * rejects are a side output partitioned by batch id, so a replayed batch rewrites its own
   rows instead of adding copies;
 * optionally, the quality counters of the snapshots the batch replaced are recomputed
-  from the raw table and written, partitioned by snapshot_id, to a counters table.
+  from the raw table and added to a counters table, where the latest batch counts.
 
-The end state after any split into batches equals the batch ingest over all payloads.
+Landings and counters get one file for each day and batch, however many snapshots these
+hold. All tables of a stream belong to its checkpoint, which numbers the batches. The end
+state after any split into batches equals the batch ingest over all payloads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airstate.operators import ingest, quality
 from airstate.schema import DEFAULT_ROW_CAP, PAYLOAD_SCHEMA
-from airstate.sinks.tables import create_table, read_raw, write_raw, write_snapshots
+from airstate.sinks.tables import create_table, read_raw, write_batch, write_raw
 from airstate.sources import payloads as P
 
-LANDINGS_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_id", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("payload_id", T.LongType()),
-    ]
-)
+LANDINGS = "snapshot_id string, landed_at timestamp, payload_id bigint, day string, batch_id int"
 
 
 def payload_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -73,42 +68,30 @@ class RawIngestBatch:
             classified.unpersist()
 
     def _apply(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
-        (
-            ingest.rejects(classified)
-            .withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.rejects_path)
-        )
+        write_batch(ingest.rejects(classified), self.rejects_path, batch_id)
         accepted = classified.where(F.col("outcome") == "accepted")
-        mark = F.struct("landed_at", "payload_id")
-        latest = accepted.groupBy("snapshot_id").agg(F.max(mark).alias("m")).select(
-            "snapshot_id", F.col("m.landed_at").alias("landed_at"), F.col("m.payload_id").alias("payload_id")
-        )
+        mark, day = F.struct("landed_at", "payload_id"), F.substring("snapshot_id", 1, 8).alias("day")
+        latest = accepted.groupBy("snapshot_id").agg(F.max(mark).alias("mark"))
         if _exists(spark, self.landings_path):
-            seen = spark.read.schema(LANDINGS_SCHEMA).parquet(self.landings_path)
-            prior = seen.join(latest.select("snapshot_id"), "snapshot_id", "left_semi").select(
-                "snapshot_id", F.struct("landed_at", "payload_id").alias("old")
-            )
-            latest = latest.join(prior, "snapshot_id", "left").where(
-                F.col("old").isNull() | (F.struct("landed_at", "payload_id") >= F.col("old"))
-            ).drop("old")
-        # Checkpointed, so the landings table can be overwritten below without this
-        # result being recomputed from the files it replaces.
-        winners = latest.select("payload_id", "snapshot_id", "landed_at").checkpoint()
+            since, until = latest.agg(F.min(day), F.max(day)).first()
+            seen = spark.read.schema(LANDINGS).parquet(self.landings_path).where(F.col("day").between(F.lit(since), F.lit(until)))
+            applied = seen.groupBy("snapshot_id").agg(F.max(mark).alias("applied"))
+            newer = F.col("applied").isNull() | (F.col("mark") >= F.col("applied"))
+            latest = latest.join(applied, "snapshot_id", "left").where(newer)
+        # Checkpointed, since a replay overwrites files that this result is read from.
+        winners = latest.select("snapshot_id", "mark.*", day).checkpoint()
         if winners.isEmpty():
             return
         rows = ingest.raw_rows_from_payloads(
             accepted.join(winners.select("payload_id"), "payload_id", "left_semi"), self.cap
         )
         write_raw(rows, self.raw_path)
-        write_snapshots(winners.select("snapshot_id", "landed_at", "payload_id"), self.landings_path)
+        write_batch(winners.hint("rebalance", F.col("day")), self.landings_path, batch_id, "day")
         if self.counters_path:
             touched = winners.select("snapshot_id")
             raw = read_raw(spark, self.raw_path).join(touched, "snapshot_id", "left_semi")
-            report = quality.quality_report(raw).drop("timestamp", "thresholds")
-            write_snapshots(report, self.counters_path)
+            report = quality.quality_report(raw).select(*COUNTER_COLUMNS, day)
+            write_batch(report.hint("rebalance", F.col("day")), self.counters_path, batch_id, "day")
 
 
 def start_raw_ingest(
@@ -142,4 +125,7 @@ COUNTER_COLUMNS = [column.split()[0] for column in COUNTERS.split(",")]
 
 
 def read_counters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(COUNTERS).parquet(path).select(*COUNTER_COLUMNS)
+    """Every snapshot's counters, as of the last batch that replaced it."""
+    written = spark.read.schema(f"{COUNTERS}, day string, batch_id int").parquet(path)
+    latest = F.max_by(F.struct(*COUNTER_COLUMNS[1:]), "batch_id").alias("latest")
+    return written.groupBy("snapshot_id").agg(latest).select("snapshot_id", "latest.*")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from airstate.functions.columns import cleaned_predicate
 from airstate.operators.ingest import decoded_states
 from airstate.session import hadoop_fs
+from airstate.sinks.tables import write_batch
 from airstate.sinks.versions import delete_folder, read_version, write_version
 from airstate.sources import payloads as P
 
@@ -35,16 +36,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by, "batch_id")
-        .parquet(path)
-    )
-
-
 class HourlyTrafficBatch:
     def __init__(self, counts_path: str, seen_path: str, lateness_s: int = 2 * HOUR):
         self.counts_path = counts_path
@@ -74,13 +65,13 @@ class HourlyTrafficBatch:
             seen = seen.where(F.col("hour").between(F.lit(since), F.lit(until)))
             first = first.join(seen.select("time_epoch"), "time_epoch", "left_anti")
         first = first.checkpoint()
-        _write_batch_partition(first, self.seen_path, batch_id, "hour")
+        write_batch(first, self.seen_path, batch_id, "hour")
         counts = (
             per_payload.where("states > 0").join(first.select("payload_id"), "payload_id", "left_semi")
             .groupBy(F.timestamp_seconds("hour").alias("window_start"), "origin_country")
             .agg(F.sum("states").alias("states"))
         )
-        _write_batch_partition(counts, self.counts_path, batch_id)
+        write_batch(counts, self.counts_path, batch_id)
 
 
 def start_hourly_traffic(spark: SparkSession, source: DataFrame, out: str, lateness_s: int = 2 * HOUR,
