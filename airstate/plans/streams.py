@@ -1,6 +1,6 @@
 """Streaming jobs over the landed payloads of a data folder, run until caught up.
 
-Each job starts a Structured Streaming query over ``landed_payloads.parquet`` with
+Each job starts a Structured Streaming query over the table ``landed_payloads`` with
 ``trigger(availableNow=True)``, waits for it to finish and returns its result table read
 back. Progress and intermediate tables live in a fresh folder under the session's shared
 checkpoint folder; pass ``out`` to resume an earlier run instead.
@@ -16,11 +16,13 @@ from airstate.streaming import ingest as S
 from airstate.streaming import sessions
 from airstate.streaming import traffic as TS
 
-PAYLOAD_FILE = "landed_payloads.parquet"
+# A pattern that matches the table alone, since a stream can't start from the plain path of a file.
+PAYLOADS = "landed_payloads.{parquet}"
 
 
 def _source(spark: SparkSession, data_dir: str):
-    return S.payload_stream(spark, data_dir, glob=PAYLOAD_FILE)
+    """The payload table as a stream, be it one file or a folder of files."""
+    return S.payload_stream(spark, f"{data_dir.rstrip('/')}/{PAYLOADS}")
 
 
 def incremental_payload_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -28,6 +28,8 @@ from airstate.sources import payloads as P
 HOUR = 3600
 # Declared, since a batch without a countable payload leaves a folder without files.
 SEEN = "time_epoch bigint, payload_id bigint, hour bigint, batch_id int"
+POSITIONS = """icao24 string, snapshot_id string, state_pos int, payload_id bigint, longitude double, latitude double,
+    baro_altitude double, velocity double, on_ground boolean"""
 COUNTS = "window_start timestamp, origin_country string, states bigint, batch_id int"
 
 
@@ -132,6 +134,8 @@ def start_latest_positions(spark: SparkSession, source: DataFrame, out: str, ava
 
 
 def read_latest_positions(spark: SparkSession, out: str) -> DataFrame:
-    return read_version(spark, f"{out}/current").select(
-        "icao24", "snapshot_id", "state_pos", "payload_id", *STREAM_POSITION_COLUMNS
-    )
+    """The current-position table, empty before the first payload."""
+    current = read_version(spark, f"{out}/current")
+    if current is None:
+        return spark.createDataFrame([], POSITIONS)
+    return current.select("icao24", "snapshot_id", "state_pos", "payload_id", *STREAM_POSITION_COLUMNS)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate.operators import ingest, quality
+from airstate.plans import streams
 from airstate.sinks.tables import read_raw
 from airstate.sources import payloads as P
 from airstate.sources.tables import read_landed_payloads
@@ -99,3 +100,15 @@ def test_a_stream_without_a_good_payload_gives_empty_tables(spark, staged):
     ).awaitTermination()
     assert read_raw(spark, f"{out}/raw").count() == 0 and S.read_counters(spark, f"{out}/counters").count() == 0
     assert spark.read.parquet(f"{out}/rejects").count() == len(bad)
+
+
+@pytest.mark.parametrize("job", ["streaming_latest_positions", "hourly_traffic_stream", "incremental_payload_ingest"])
+def test_payload_table_in_several_files(spark, scratch, job):
+    """A table that is a folder of files gives the same result as one that is a single file."""
+    read_landed_payloads(spark, data_dir("odd")).repartition(3).write.parquet(f"{scratch}/landed_payloads.parquet")
+    want = rows(getattr(streams, job)(spark, data_dir("odd")))
+    assert want and rows(getattr(streams, job)(spark, scratch)) == want
+
+
+def test_latest_positions_before_the_first_payload(spark, scratch):
+    assert TS.read_latest_positions(spark, scratch).count() == 0
