@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.columns import valid_position
 from airstate.functions.timefmt import snapshot_day
-from airstate.operators.proximity import connected_clusters
+from airstate.llm.components import connected_components
 from airstate.operators.tracks import KEY, distinct_states, with_previous
 from airstate.session import stored
 
@@ -43,8 +43,8 @@ def _touching(cells: DataFrame) -> DataFrame:
     near = F.array(
         *((((row + up) * COLUMNS + (column + right + COLUMNS) % COLUMNS).cast("int")) for up, right in ((0, 1), (1, -1), (1, 0), (1, 1)))
     )
-    pairs = cells.select(F.col("cell").alias("pos_a"), F.explode(near).alias("pos_b"))
-    return pairs.join(cells.select(F.col("cell").alias("pos_b")), "pos_b", "left_semi")
+    pairs = cells.select(F.col("cell").alias("a"), F.explode(near).alias("b"))
+    return pairs.join(cells.select(F.col("cell").alias("b")), "b", "left_semi")
 
 
 def airfield_cells(raw: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> tuple[DataFrame, DataFrame]:
@@ -58,8 +58,7 @@ def airfield_cells(raw: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> tuple[Da
     seen = stored(seen, "airfields")
     busy = seen.groupBy("cell").agg(F.sum("n").alias("states"), F.count("*").alias("aircraft"))
     busy = stored(busy.where(F.col("aircraft") >= min_aircraft).drop("aircraft"), "airfields")
-    linked = connected_clusters(_touching(busy).withColumn("snapshot_id", F.lit("")))
-    linked = linked.select(F.col("state_pos").alias("cell"), F.col("cluster_id").alias("airfield"))
+    linked = connected_components(_touching(busy)).toDF("cell", "airfield")
     cells = busy.join(linked, "cell", "left").withColumn("airfield", F.coalesce("airfield", "cell"))
     return stored(cells, "airfields"), seen.drop("n")
 

@@ -172,3 +172,19 @@ def test_old_files_against_the_raw_table(spark):
 def test_old_files_of_the_tables(spark):
     got = flights.legacy_cutover_check(spark, data_dir("sf0.01"))
     assert got.count() == got.select("snapshot_id", "icao24").distinct().count() > 0
+
+
+def test_airfield_along_a_winding_chain(spark):
+    """A long chain of busy cells is one airfield, found in few steps."""
+    path = [(row, column) for row in range(0, 24, 2) for column in (range(12) if row % 4 == 0 else reversed(range(12)))]
+    path += [(row, 11 if row % 4 == 1 else 0) for row in range(1, 23, 2)]
+    rows = [
+        at(1, 0, icao24=f"a{i}", state_pos=k * 5 + i, latitude=row / 8, longitude=column / 8, on_ground=True)
+        for k, (row, column) in enumerate(path) for i in range(5)
+    ]
+    spark.sparkContext.setJobGroup("winding", "")
+    got = airfields.airfields(states(spark, rows)).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("winding"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r.cells, r.states, r.aircraft) for r in got] == [(len(path), 5 * len(path), 5)]
+    assert jobs < 150
