@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import ceil, log, log1p
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,11 @@ from airstate.session import stored
 
 CELL_DEGREES = 5
 COLUMNS = 360 // CELL_DEGREES
+# The North Pole has a row of its own.
+CELLS = (180 // CELL_DEGREES + 1) * COLUMNS
+WORDS = -(-CELLS // 64)
+MISSED = 1e-5
+MOST_BANDS = 150
 
 
 def area_cell() -> Column:
@@ -21,37 +31,84 @@ def area_cell() -> Column:
 
 
 def areas(raw: DataFrame, min_cells: int) -> DataFrame:
-    """The cells of each aircraft that was in at least ``min_cells``, the rarest first.
+    """The cells of each aircraft that was in at least ``min_cells``, in order.
 
     There are fewer than 3000 cells, so no aircraft's list outgrows a row.
     """
-    visits = stored(raw.where(valid_position()).select(KEY, area_cell().alias("cell")).distinct(), "areas")
-    rarity = visits.groupBy("cell").agg(F.count("*").alias("aircraft"))
-    ranked = visits.join(rarity, "cell").groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("aircraft", "cell"))).alias("cells"))
-    return ranked.where(F.size("cells") >= min_cells).select(KEY, F.transform("cells", lambda c: c["cell"]).alias("cells"))
+    visits = raw.where(valid_position()).select(KEY, area_cell().cast("smallint").alias("cell")).distinct()
+    return visits.groupBy(KEY).agg(F.sort_array(F.collect_list("cell")).alias("cells")).where(F.size("cells") >= min_cells)
+
+
+def _bands(min_similarity: float) -> tuple[int, int]:
+    """How many bands of how many cells find a pair at the limit but for a chance of ``MISSED``."""
+    count = lambda width: ceil(log(MISSED) / log1p(-min(min_similarity, 0.99) ** width))
+    width = 1
+    while width < 12 and count(width + 1) <= MOST_BANDS:
+        width += 1
+    return count(width), width
+
+
+def signature(min_similarity: float):
+    """A function that gives an area's ``bands`` and its cells as the set bits of ``words``.
+
+    Each band holds the first of the area's cells in several random orders. Two areas have the same
+    first cell in a random order with a chance equal to their similarity.
+    """
+    bands, width = _bands(min_similarity)
+
+    @F.pandas_udf("bands array<bigint>, words array<bigint>")
+    def signature(areas: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        random = np.random.default_rng(2024)
+        ranks = random.permuted(np.tile(np.arange(CELLS, dtype=np.int16), (bands * width, 1)), axis=1).T.copy()
+        factors = random.integers(1, 2**62, (bands, width)) * 2 + 1
+        number = random.integers(0, 2**62, bands)
+        for batch in areas:
+            first = batch.map(lambda cells: (ranks[cells].min(axis=0).reshape(bands, width) * factors).sum(axis=1) + number)
+            words = batch.map(lambda cells: np.packbits(np.bincount(cells, minlength=WORDS * 64).astype(bool)).view(np.int64))
+            yield pd.DataFrame({"bands": first, "words": words})
+
+    return signature
 
 
 def similar_aircraft(raw: DataFrame, min_similarity: float = 0.6, min_cells: int = 3) -> DataFrame:
-    """All pairs of aircraft whose areas share at least ``min_similarity`` of their cells.
+    """Pairs of aircraft whose areas share at least ``min_similarity`` of their cells.
 
-    Two sets that are so alike must share one of their rarest cells: of n cells, one of the
-    first n - ceil(s n) + 1. Only aircraft that meet in such a cell are compared, once, in the
-    first cell they share. No pair is missed.
+    Every area gets bands of cells, drawn by chance but the same in each run, and only areas that
+    agree in a band are compared. A pair at the limit agrees in none with a chance of one in a
+    hundred thousand, a more similar one with less; pairs far from the limit seldom meet. What is returned is exact.
+    Equal areas are compared once, whatever the number of aircraft that share them.
     """
-    size = F.size("cells")
-    # The margin keeps a product such as 0.6 * 5 from being rounded up to the next whole number.
-    rare = F.slice("cells", F.lit(1), (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))
-    listed = areas(raw, min_cells).withColumn("rare", rare).withColumn("cell", F.explode("rare"))
-    a, b = listed.alias("a"), listed.alias("b")
-    met = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col(f"a.{KEY}") < F.col(f"b.{KEY}"))).where(
-        (F.size("a.cells") >= F.size("b.cells") * min_similarity - 1e-9)
-        & (F.size("b.cells") >= F.size("a.cells") * min_similarity - 1e-9)
-        & (F.get(F.array_intersect("a.rare", "b.rare"), F.lit(0)) == F.col("a.cell"))
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    flown = stored(areas(raw, min_cells), "areas")
+    different = stored(flown.groupBy("cells").agg(F.min(KEY).alias("area")), "areas")
+    # The bands outgrow the table of areas by far, so they are dealt out and never sent to every executor.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signed = different.repartition(parts).select("area", F.size("cells").alias("size"), signature(min_similarity)("cells").alias("s"))
+    banded = signed.select("area", "size", "s.words", F.explode("s.bands").alias("band"))
+    a, b = banded.alias("a"), banded.alias("b").hint("merge")
+    # As a loop over the words: written out, the join would be too long for the JVM to compile.
+    in_both = F.zip_with("a.words", "b.words", lambda x, y: F.bit_count(x.bitwiseAND(y)))
+    shared = F.aggregate(in_both, F.lit(0), lambda total, n: total + n)
+    both = F.col("a.size") + F.col("b.size")
+    # The margin keeps a pair at the limit from being lost to rounding; the exact test follows.
+    near = shared * (1 + min_similarity) >= both * min_similarity - 1e-6
+    met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.area") < F.col("b.area")) & near)
+    compared = met.select(
+        F.col("a.area").alias("area_a"), F.col("b.area").alias("area_b"), shared.cast("long").alias("shared_cells"), both.alias("both")
+    ).distinct()
+    similarity = F.col("shared_cells") / (F.col("both") - F.col("shared_cells"))
+    alike = compared.withColumn("similarity", similarity).drop("both").where(F.col("similarity") >= min_similarity)
+    equal = different.select(
+        F.col("area").alias("area_a"), F.col("area").alias("area_b"), F.size("cells").cast("long").alias("shared_cells"),
+        F.lit(1.0).alias("similarity"),
     )
-    shared = F.size(F.array_intersect("a.cells", "b.cells")).cast("long")
-    pairs = met.select(
-        F.col(f"a.{KEY}").alias("icao24_a"), F.col(f"b.{KEY}").alias("icao24_b"), shared.alias("shared_cells"),
-        (F.size("a.cells") + F.size("b.cells")).alias("both"),
+    members = flown.join(different, "cells").select("area", KEY)
+    pairs = (
+        alike.unionByName(equal)
+        .join(members.toDF("area_a", "one"), "area_a").join(members.toDF("area_b", "other"), "area_b")
+        .where((F.col("area_a") != F.col("area_b")) | (F.col("one") < F.col("other")))
+    )
+    return pairs.select(
+        F.least("one", "other").alias("icao24_a"), F.greatest("one", "other").alias("icao24_b"), "shared_cells", "similarity"
     )
-    similarity = F.col("shared_cells") / (F.col("both") - F.col("shared_cells"))
-    return pairs.withColumn("similarity", similarity).drop("both").where(F.col("similarity") >= min_similarity)

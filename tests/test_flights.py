@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
@@ -188,3 +189,21 @@ def test_airfield_along_a_winding_chain(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [(r.cells, r.states, r.aircraft) for r in got] == [(len(path), 5 * len(path), 5)]
     assert jobs < 150
+
+
+def test_only_similar_areas_are_compared(spark):
+    """Areas that share a few cells hardly ever meet; those at the limit of similarity do."""
+    random = np.random.default_rng(1)
+    drawn = [random.permutation(300)[:60].tolist() for _ in range(200)]
+    # 45 of 75 cells are in both.
+    drawn += [cells[:45] + list(range(1000 + 15 * i, 1015 + 15 * i)) for i, cells in enumerate(drawn[:50])]
+    rows = [
+        at(1, 0, icao24=f"{k:03d}", state_pos=k * 60 + i, latitude=cell // 72 * 5 - 89.0, longitude=cell % 72 * 5 - 179.0)
+        for k, cells in enumerate(drawn) for i, cell in enumerate(cells)
+    ]
+    got = areas.similar_aircraft(states(spark, rows)).collect()
+    assert sorted((r.icao24_a, r.icao24_b, r.shared_cells) for r in got) == [(f"{i:03d}", f"{200 + i:03d}", 45) for i in range(50)]
+    signed = areas.areas(states(spark, rows).where("icao24 < '200'"), 3).select("icao24", areas.signature(0.6)("cells")["bands"].alias("bands"))
+    bands = [set(r.bands) for r in signed.collect()]
+    met = sum(not a.isdisjoint(b) for i, a in enumerate(bands) for b in bands[:i])
+    assert met < 0.02 * 200 * 199 / 2
