@@ -191,6 +191,17 @@ def test_airfield_along_a_winding_chain(spark):
     assert jobs < 150
 
 
+def test_traffic_along_a_winding_chain(spark):
+    """Take-offs from both ends of a long chain of busy cells belong to one airfield."""
+    path = [(row, column) for row in range(0, 24, 2) for column in (range(12) if row % 4 == 0 else reversed(range(12)))]
+    path += [(row, 11 if row % 4 == 1 else 0) for row in range(1, 23, 2)]
+    place = lambda k, i: {"icao24": f"a{k}-{i}", "state_pos": k * 5 + i, "latitude": path[k][0] / 8, "longitude": path[k][1] / 8}
+    rows = [at(1, 0, on_ground=True, **place(k, i)) for k in range(len(path)) for i in range(5)]
+    rows += [at(1, 1, on_ground=False, **place(k, 0)) for k in (0, 143)]
+    got = airfields.airfield_traffic(states(spark, rows)).collect()
+    assert [(r.departures, r.arrivals, r.aircraft) for r in got] == [(2, 0, 2)]
+
+
 def test_only_similar_areas_are_compared(spark):
     """Areas that share a few cells hardly ever meet; those at the limit of similarity do."""
     random = np.random.default_rng(1)
