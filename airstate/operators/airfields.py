@@ -13,7 +13,7 @@ from airstate.functions.columns import valid_position
 from airstate.functions.timefmt import snapshot_day
 from airstate.llm.components import connected_components
 from airstate.operators.tracks import KEY, distinct_states, with_previous
-from airstate.session import stored
+from airstate.session import stored, tasks_for
 
 CELLS_PER_DEGREE = 8
 COLUMNS = 360 * CELLS_PER_DEGREE
@@ -53,7 +53,7 @@ def airfield_cells(raw: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> tuple[Da
     A cell is busy if at least ``min_aircraft`` aircraft stood in it. The first table has
     ``cell``, ``airfield`` and ``states``, the second ``cell`` and ``icao24``.
     """
-    grounded = distinct_states(raw.where(F.col("on_ground") & valid_position()), ["latitude", "longitude"])
+    grounded = distinct_states(raw.where(F.col("on_ground") & valid_position()), ["latitude", "longitude"], tasks_for(raw))
     seen = grounded.groupBy(cell_of(F.col("latitude"), F.col("longitude")).alias("cell"), KEY).agg(F.count("*").alias("n"))
     seen = stored(seen, "airfields")
     busy = seen.groupBy("cell").agg(F.sum("n").alias("states"), F.count("*").alias("aircraft"))
@@ -83,7 +83,7 @@ def airfield_traffic(raw: DataFrame, min_aircraft: int = MIN_AIRCRAFT) -> DataFr
     A ground state right before an airborne one is a departure, one right after it an
     arrival. Those outside all airfields are left out.
     """
-    states = distinct_states(raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude"])
+    states = distinct_states(raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude"], tasks_for(raw))
     steps = with_previous(states, ["on_ground", "longitude", "latitude"]).where("prev.on_ground <> on_ground")
     # The ground state is the earlier one of a departure and the later one of an arrival.
     end = lambda c: F.when(F.col("on_ground"), F.col(c)).otherwise(F.col(f"prev.{c}")).alias(c)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airstate.functions.columns import valid_position
 from airstate.functions.timefmt import snapshot_epoch, snapshot_month
 from airstate.operators.tracks import KEY, distinct_states
-from airstate.session import stored
+from airstate.session import stored, tasks_for
 
 LEG_GAP_S = 86400
 
@@ -99,7 +99,7 @@ def flight_legs(raw: DataFrame, gap: int = LEG_GAP_S) -> DataFrame:
     the next. States without ``on_ground`` are passed over. ``callsign`` is the first that
     isn't blank among the airborne states.
     """
-    states = distinct_states(raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude", "callsign"])
+    states = distinct_states(raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude", "callsign"], tasks_for(raw))
     pieces, closed = _pieces(states), []
     for keys in ([KEY, "day", "snapshot_id"], [KEY, "day"], [KEY]):
         runs = stored(_joined(pieces, keys, gap), "flight-legs")
