@@ -24,6 +24,12 @@ def raw(spark):
     return session.stored(rows, "test-volume")
 
 
+@pytest.mark.parametrize("job", [tracks.track_segments])
+def test_tasks_hold_a_bounded_number_of_rows(raw, monkeypatch, job):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert job(raw).rdd.getNumPartitions() == 10
+
+
 def test_predecessors_need_no_join(raw):
     linked = tracks.with_previous(tracks.distinct_states(raw, ["on_ground"], 2), ["on_ground"])
     assert "Join" not in linked._jdf.queryExecution().optimizedPlan().toString()
