@@ -24,7 +24,7 @@ def raw(spark):
     return session.stored(rows, "test-volume")
 
 
-@pytest.mark.parametrize("job", [tracks.track_segments])
+@pytest.mark.parametrize("job", [tracks.track_segments, tracks.distance_flown])
 def test_tasks_hold_a_bounded_number_of_rows(raw, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert job(raw).rdd.getNumPartitions() == 10
