@@ -1,7 +1,7 @@
 """Flights: what an aircraft does between leaving the ground and reaching it again.
 
 A leg is a pattern along a track: a ground state, airborne states, a ground state. Tracks are
-searched in three levels with bounded groups (one snapshot, one day, all days), since the
+searched in two levels with bounded groups (one day, all days), since the
 placeholder address ``000000`` can hold a large share of all states. Each level closes the legs
 that lie within its groups. Of what is left it hands up only what a leg beyond the group could
 still need: the airborne states before the first ground state, that state, the last ground
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.columns import valid_position
 from airstate.functions.timefmt import snapshot_epoch, snapshot_month
-from airstate.operators.tracks import KEY, distinct_states
+from airstate.operators.tracks import DAY, KEY, distinct_states
 from airstate.session import stored, tasks_for
 
 LEG_GAP_S = 86400
@@ -33,7 +33,7 @@ def _pieces(states: DataFrame) -> DataFrame:
     airborne = ~F.col("on_ground")
     callsign = F.trim("callsign")
     return states.select(
-        KEY, "snapshot_id", F.substring("snapshot_id", 1, 8).alias("day"), place.alias("first"), place.alias("last"),
+        KEY, DAY, place.alias("first"), place.alias("last"),
         F.when(F.col("on_ground"), F.struct("snapshot_id", "state_pos", "longitude", "latitude")).alias("ground"),
         airborne.cast("long").alias("airborne"), F.lit(False).alias("broken"),
         F.when(airborne & (callsign != ""), F.struct(place.alias("at"), callsign.alias("callsign"))).alias("named"),
@@ -99,12 +99,15 @@ def flight_legs(raw: DataFrame, gap: int = LEG_GAP_S) -> DataFrame:
     the next. States without ``on_ground`` are passed over. ``callsign`` is the first that
     isn't blank among the airborne states.
     """
-    states = distinct_states(raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude", "callsign"], tasks_for(raw))
+    tasks = tasks_for(raw)
+    states = distinct_states(
+        raw.where("on_ground is not null"), ["on_ground", "longitude", "latitude", "callsign"], tasks
+    )
     pieces, closed = _pieces(states), []
-    for keys in ([KEY, "day", "snapshot_id"], [KEY, "day"], [KEY]):
+    for keys in ([KEY, DAY], [KEY]):
         runs = stored(_joined(pieces, keys, gap), "flight-legs")
         closed.append(runs.where("closed").select(KEY, "named", "ground", "next", "airborne"))
-        pieces = _open_pieces(runs, keys)
+        pieces = _open_pieces(runs, keys).repartition(tasks, KEY)
     return reduce(DataFrame.unionByName, closed).select(
         KEY, F.col("named.callsign").alias("callsign"),
         *(F.col(f"ground.{c}").alias(f"departure_{n}") for c, n in _PLACE), *(F.col(f"next.{c}").alias(f"arrival_{n}") for c, n in _PLACE),

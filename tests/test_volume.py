@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate import session
-from airstate.operators import airfields, tracks
+from airstate.operators import airfields, flights, tracks
 from airstate.schema import RAW_SCHEMA
 
 
@@ -30,6 +30,13 @@ def test_tasks_hold_a_bounded_number_of_rows(raw, monkeypatch, job):
     assert job(raw).rdd.getNumPartitions() == 10
 
 
+def test_legs_are_searched_in_bounded_tasks(raw, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    legs = flights.flight_legs(raw, 3 * flights.LEG_GAP_S)
+    assert legs.count() == 9 * 50
+    assert len(legs.inputFiles()) > 10
+
+
 def test_predecessors_need_no_join(raw):
     linked = tracks.with_previous(tracks.distinct_states(raw, ["on_ground"], 2), ["on_ground"])
     assert "Join" not in linked._jdf.queryExecution().optimizedPlan().toString()
