@@ -37,6 +37,14 @@ def test_legs_are_searched_in_bounded_tasks(raw, monkeypatch):
     assert len(legs.inputFiles()) > 10
 
 
+def test_routes_come_from_bounded_tasks(raw, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    legs = flights.flight_legs(raw, 3 * flights.LEG_GAP_S)
+    volume = flights.route_volume(legs)
+    assert len(volume.inputFiles()) > 10
+    assert volume.agg(F.sum("flights")).first()[0] == 9 * 50
+
+
 def test_predecessors_need_no_join(raw):
     linked = tracks.with_previous(tracks.distinct_states(raw, ["on_ground"], 2), ["on_ground"])
     assert "Join" not in linked._jdf.queryExecution().optimizedPlan().toString()
