@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from airstate.functions.columns import cleaned_predicate, valid_position
 from airstate.functions.timefmt import snapshot_day, snapshot_epoch, snapshot_hour, snapshot_month
 from airstate.schema import PLACEHOLDER_ICAO24
+from airstate.session import tasks_for
 
 
 def distinct_aircraft_by_country(cleaned: DataFrame) -> DataFrame:
@@ -133,13 +134,19 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_address_conflicts(raw: DataFrame) -> DataFrame:
-    """Addresses seen at two or more positions of one snapshot (repeated rows count once)."""
+    """Addresses seen at two or more positions of one snapshot (repeated rows count once).
+
+    A group is one address in one snapshot, so its distinct values fit a row.
+    """
+    distinct = lambda c: F.size(F.collect_set(c)).cast("long")
     return (
-        raw.groupBy("snapshot_id", "icao24")
+        raw.select("snapshot_id", "icao24", "state_pos", "callsign", "origin_country")
+        .repartition(tasks_for(raw), "snapshot_id", "icao24")
+        .groupBy("snapshot_id", "icao24")
         .agg(
-            F.countDistinct("state_pos").alias("states"),
-            F.countDistinct("callsign").alias("callsigns"),
-            F.countDistinct("origin_country").alias("countries"),
+            distinct("state_pos").alias("states"),
+            distinct("callsign").alias("callsigns"),
+            distinct("origin_country").alias("countries"),
         )
         .where(F.col("states") >= 2)
     )

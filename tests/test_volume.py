@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate import session
-from airstate.operators import airfields, flights, tracks
+from airstate.operators import airfields, flights, tracks, traffic
 from airstate.schema import RAW_SCHEMA
 
 
@@ -24,7 +24,7 @@ def raw(spark):
     return session.stored(rows, "test-volume")
 
 
-@pytest.mark.parametrize("job", [tracks.track_segments, tracks.distance_flown])
+@pytest.mark.parametrize("job", [tracks.track_segments, tracks.distance_flown, traffic.duplicate_address_conflicts])
 def test_tasks_hold_a_bounded_number_of_rows(raw, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert job(raw).rdd.getNumPartitions() == 10
