@@ -1,19 +1,17 @@
 """Close pairs of airborne aircraft within one snapshot, and clusters linked by them.
 
 Candidate pairs come from a spatial hash join, not a cross join: every eligible state is
-placed in a cell of a 3-D grid over Earth-centred coordinates whose side equals the
+placed in a cell of a 3-D grid over Earth-centred coordinates whose side is a few times the
 distance limit. Two states closer than the limit along the great circle are closer in a
-straight line too, so their cells differ by at most one step on every axis. One side of
-the join is replicated into its own cell and the 13 neighbours ahead of it, so that each
-pair meets once, and joined on (snapshot_id, cell); the exact haversine distance and
-altitude difference then filter the candidates. Work grows with the number of truly nearby states, not with the square
-of a snapshot's size.
+straight line too, so one lies in a cell that the other comes within the limit of. One side of
+the join is copied into all such cells, fewer than three on average, and joined on
+(snapshot_id, cell); the exact haversine distance and altitude difference then filter the
+candidates. Work grows with the number of truly nearby states, not with the square of a
+snapshot's size.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +21,12 @@ from airstate.functions.columns import haversine_km, unit_vector_km, valid_posit
 PAIR_DISTANCE_KM = 9.26
 PAIR_HEIGHT_M = 304.8
 
-_STEPS = (-1, 0, 1)
-_OFFSETS = [o for o in product(_STEPS, _STEPS, _STEPS) if o >= (0, 0, 0)]
+# Side of a grid cell in distance limits. Larger cells need fewer copies but hold more candidates.
+CELL_SIDE = 5
 
 
 def eligible_states(raw: DataFrame) -> DataFrame:
-    """Distinct airborne states with an altitude and a valid position, with their grid cell."""
+    """Distinct airborne states with an altitude and a valid position."""
     states = (
         raw.where((F.col("on_ground") == F.lit(False)) & F.col("baro_altitude").isNotNull() & valid_position())
         .select("snapshot_id", "state_pos", "icao24", "latitude", "longitude", "baro_altitude")
@@ -37,32 +35,25 @@ def eligible_states(raw: DataFrame) -> DataFrame:
     return states
 
 
-def _cells(df: DataFrame, size_km: float) -> DataFrame:
-    x, y, z = unit_vector_km(F.col("latitude"), F.col("longitude"))
-    return (
-        df.withColumn("cx", F.floor(x / size_km).cast("long"))
-        .withColumn("cy", F.floor(y / size_km).cast("long"))
-        .withColumn("cz", F.floor(z / size_km).cast("long"))
-    )
-
-
 def close_pairs(raw: DataFrame, distance_km: float = PAIR_DISTANCE_KM, height_m: float = PAIR_HEIGHT_M) -> DataFrame:
     """Pairs (pos_a < pos_b) of eligible states of one snapshot within both limits."""
-    states = _cells(eligible_states(raw), distance_km)
+    side = distance_km * CELL_SIDE
+    cell = lambda at: F.floor(at / side).cast("int")
+    places = dict(zip(("cx", "cy", "cz"), unit_vector_km(F.col("latitude"), F.col("longitude"))))
     state = F.struct("state_pos", "icao24", "latitude", "longitude", "baro_altitude")
-    offsets = F.array(*(F.struct(*(F.lit(d).alias(axis) for axis, d in zip("xyz", o))) for o in _OFFSETS))
-    ahead = states.select("snapshot_id", "cx", "cy", "cz", state.alias("b"), F.explode(offsets).alias("o")).select(
-        "snapshot_id", *((F.col(f"c{axis}") + F.col(f"o.{axis}")).alias(f"c{axis}") for axis in "xyz"),
-        "b", (F.col("o") == F.struct(F.lit(0), F.lit(0), F.lit(0))).alias("own_cell"),
+    states = eligible_states(raw)
+    own = states.select("snapshot_id", state.alias("a"), *(cell(at).alias(axis) for axis, at in places.items()))
+    near = states.select(
+        "snapshot_id", state.alias("b"),
+        *(F.sequence(cell(at - distance_km), cell(at + distance_km)).alias(axis) for axis, at in places.items()),
     )
-    met = states.select("snapshot_id", "cx", "cy", "cz", state.alias("a")).join(ahead, ["snapshot_id", "cx", "cy", "cz"])
-    met = met.where(~F.col("own_cell") | (F.col("a.state_pos") < F.col("b.state_pos")))
-    # Structs compare by their first field, the position in the snapshot.
-    pairs = met.select("snapshot_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for axis in places:
+        near = near.withColumn(axis, F.explode(axis))
+    met = own.join(near, ["snapshot_id", *places]).where(F.col("a.state_pos") < F.col("b.state_pos"))
     dist = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
     height = F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude"))
     return (
-        pairs.select(
+        met.select(
             "snapshot_id", F.col("a.state_pos").alias("pos_a"), F.col("b.state_pos").alias("pos_b"),
             F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"),
             dist.alias("distance_km"), height.alias("height_diff_m"),
@@ -82,9 +73,8 @@ def connected_clusters(pairs: DataFrame) -> DataFrame:
     state in at least one pair with ``cluster_id`` (least state_pos of its cluster) and
     ``cluster_size``.
     """
-    edges = pairs.select("snapshot_id", F.col("pos_a").alias("src"), F.col("pos_b").alias("dst"))
-    edges = edges.unionByName(edges.select("snapshot_id", F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.checkpoint()
+    link = lambda src, dst: F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    edges = pairs.select("snapshot_id", F.inline(F.array(link("pos_a", "pos_b"), link("pos_b", "pos_a")))).checkpoint()
     labels = edges.groupBy("snapshot_id", F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.min("src")).alias("label")
     ).checkpoint()

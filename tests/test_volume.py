@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate import session
-from airstate.operators import airfields, flights, tracks, traffic
+from airstate.operators import airfields, flights, proximity, tracks, traffic
 from airstate.schema import RAW_SCHEMA
 
 
@@ -52,3 +52,18 @@ def test_predecessors_need_no_join(raw):
     assert linked.where("prev.on_ground <> on_ground").count() == 950
     traffic_by_day = airfields.airfield_traffic(raw).agg(F.sum("departures"), F.sum("arrivals")).first()
     assert tuple(traffic_by_day) == (500, 450)
+
+
+def test_pairs_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(position):
+        found.add(1)
+        return position
+
+    pairs = spark.range(5).select(
+        F.lit("20260201_120000").alias("snapshot_id"), F.col("id").cast("int").alias("pos_a"), seen(F.col("id").cast("int") + 1).alias("pos_b")
+    )
+    assert {tuple(r)[2:] for r in proximity.connected_clusters(pairs).collect()} == {(0, 6)}
+    assert found.value == 5
