@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from airstate import session
 from airstate.operators import airfields, flights, proximity, tracks, traffic
 from airstate.schema import RAW_SCHEMA
+from airstate.sinks import tables
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,9 @@ def test_pairs_are_found_once(spark):
     )
     assert {tuple(r)[2:] for r in proximity.connected_clusters(pairs).collect()} == {(0, 6)}
     assert found.value == 5
+
+
+def test_small_snapshots_are_written_by_many_tasks(raw, scratch):
+    tables.write_raw(raw, f"{scratch}/raw")
+    writers = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/raw") for name in names if name.startswith("part-")}
+    assert len(writers) > 1
