@@ -76,3 +76,16 @@ def test_small_snapshots_are_written_by_many_tasks(raw, scratch):
     tables.write_raw(raw, f"{scratch}/raw")
     writers = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/raw") for name in names if name.startswith("part-")}
     assert len(writers) > 1
+
+
+def test_clearing_reads_only_the_named_snapshots(spark, raw, scratch):
+    path = f"{scratch}/raw"
+    tables.write_raw(raw, path)
+    # Made up for the test: a file that no reader can open, in a snapshot that stays.
+    broken = f"{path}/snapshot_id=20260301_120000"
+    os.makedirs(broken)
+    with open(f"{broken}/part-0.parquet", "wb") as out:
+        out.write(b"not a table")
+    tables.clear_snapshots(spark, path, spark.createDataFrame([("20260201_120000",), ("20270101_120000",)], "snapshot_id string"))
+    kept = [f"{path}/snapshot_id=202602{day:02}_120000" for day in (1, 2)]
+    assert [spark.read.schema("state_pos int").parquet(folder).count() for folder in kept] == [0, 50]
