@@ -10,7 +10,7 @@ from table_folders import data_dir
 
 from airstate.operators import coverage as operators
 from airstate.plans import coverage
-from airstate.sources.legacy import with_reject_reason
+from airstate.sources.legacy import with_legacy_snapshot_id, with_reject_reason
 
 
 @pytest.mark.parametrize("name", ["snapshot_gap_report", "sensor_coverage", "vertical_rate_profile", "missing_country_fill"])
@@ -44,3 +44,9 @@ def test_reject_reasons(spark):
     }
     rows = spark.createDataFrame([(n,) for n in names], "snapshot_file string")
     assert {r.snapshot_file: r.reason for r in with_reject_reason(rows).collect()} == {n: r for n, r in names.items() if r}
+
+
+def test_the_time_in_a_file_name_is_read_once(spark):
+    rows = with_legacy_snapshot_id(spark.createDataFrame([("flights_raw_20260201_003000.parquet",)], "snapshot_file string"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp(") == 1
+    assert rows.first().snapshot_id == "20260131_233000"

@@ -89,3 +89,21 @@ def test_clearing_reads_only_the_named_snapshots(spark, raw, scratch):
     tables.clear_snapshots(spark, path, spark.createDataFrame([("20260201_120000",), ("20270101_120000",)], "snapshot_id string"))
     kept = [f"{path}/snapshot_id=202602{day:02}_120000" for day in (1, 2)]
     assert [spark.read.schema("state_pos int").parquet(folder).count() for folder in kept] == [0, 50]
+
+
+def test_a_table_is_listed_by_a_bounded_number_of_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "LISTING_TASKS", 5)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    rows = spark.range(40).select(F.format_string("20260201_1200%02d", "id").alias("snapshot_id"), F.col("id").cast("int").alias("state_pos"))
+    tables.write_snapshots(rows, f"{scratch}/raw")
+    spark.sparkContext.setJobGroup("listing", "open the table")
+    try:
+        raw = tables.read_raw(spark, f"{scratch}/raw")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert [status.getStageInfo(s).numTasks for s in stages] == [5]
+    assert raw.count() == 40
+    assert spark.conf.get(setting) == before
